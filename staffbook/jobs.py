@@ -280,3 +280,15 @@ def scan_employees_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     url = f"jdbc:derby:memory:{new_run_dir(spark, 'db').rsplit('/', 1)[-1]};create=true"
     jdbc.write_jdbc(read_employees(spark, folder), url, "EMPLOYEES", driver="org.apache.derby.jdbc.EmbeddedDriver")
     return jdbc.scan_jdbc(spark, url, "EMPLOYEES", num_partitions=8, driver="org.apache.derby.jdbc.EmbeddedDriver")
+
+
+# Reference answers in DuckDB SQL for the jobs above that run after the change log.
+HEADCOUNT_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.HEADCOUNT_BY_INDUSTRY_SQL)
+AVG_SALARY_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.AVG_SALARY_BY_INDUSTRY_SQL)
+AVG_SALARY_BY_EXPERIENCE_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.AVG_SALARY_BY_EXPERIENCE_SQL)
+AVG_AGE_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.AVG_AGE_BY_INDUSTRY_SQL)
+WORKFORCE_SUMMARY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.WORKFORCE_SUMMARY_SQL)
+TOP_INDUSTRIES_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.TOP_INDUSTRIES_SQL)
+LOOKUP_AFTER_CHANGES_SQL = changes.after_changes_sql(browse.LOOKUP_EMPLOYEES_SQL)
+LIST_EMPLOYEES_AFTER_CHANGES_SQL = changes.after_changes_sql(browse.listing_sql("last_name", "n/a", 51, 100))
+SERVE_LIST_REQUESTS_AFTER_CHANGES_SQL = changes.after_changes_sql(listing.SERVE_LIST_REQUESTS_SQL)

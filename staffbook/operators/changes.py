@@ -224,3 +224,15 @@ WHERE id NOT IN (SELECT id FROM changes WHERE op = 'delete' AND id IS NOT NULL)
 # The lower median of the distinct seq values.
 LOWER_MEDIAN_SEQ_SQL = "(SELECT quantile_disc(seq, 0.5) FROM (SELECT DISTINCT seq FROM changes))"
 APPLY_CHANGES_THROUGH_SEQ_SQL = apply_changes_sql(extra=f"AND seq <= {LOWER_MEDIAN_SEQ_SQL}")
+
+
+def after_changes_sql(sql: str) -> str:
+    """Reference SQL of a query run on the table after the whole change log."""
+    body = sql.replace("FROM employees", "FROM changed_employees").replace(
+        "JOIN employees", "JOIN changed_employees"
+    )
+    changed = f"changed_employees AS ({APPLY_CHANGES_SQL})"
+    stripped = body.lstrip()
+    if stripped.upper().startswith("WITH "):
+        return f"WITH {changed},\n{stripped[5:]}"
+    return f"WITH {changed}\n{body}"

@@ -162,3 +162,54 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 _TYPES = ["long", *["string"] * len(TEXT_COLUMNS), *["double"] * len(NUMERIC_COLUMNS)]
+
+
+def _serve_sql() -> str:
+    fill = (
+        "SELECT id, "
+        + ", ".join(f"coalesce({c}, 'None') AS {c}" for c in TEXT_COLUMNS)
+        + ", "
+        + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in NUMERIC_COLUMNS)
+        + " FROM employees"
+    )
+    names = ", ".join(f"'{c}'" for c in EMPLOYEE_COLUMNS)
+    text_key = "CASE r.s " + " ".join(f"WHEN '{c}' THEN f.{c}" for c in TEXT_COLUMNS) + " END"
+    num_key = "CASE r.s " + " ".join(f"WHEN '{c}' THEN f.{c}" for c in NUMERIC_COLUMNS) + " END"
+    cols = ", ".join(f"f.{c}" for c in EMPLOYEE_COLUMNS)
+    nulls = ", ".join(f"NULL AS {c}" for c in EMPLOYEE_COLUMNS)
+    return f"""
+WITH r AS (
+  SELECT request_id, coalesce(sort_by, 'id') AS s, nullif(industry, '') AS ind,
+         TRY_CAST(page_size AS BIGINT) AS ps, page,
+         CASE WHEN coalesce(sort_by, 'id') NOT IN ({names}) THEN 'bad_sort_by'
+              WHEN page_size IS NOT NULL AND NOT (regexp_full_match(page_size, '[0-9]+')
+                   AND TRY_CAST(page_size AS BIGINT) > 0) THEN 'bad_page_size'
+              WHEN page_size IS NOT NULL AND page IS NOT NULL AND page <> 'last'
+                   AND NOT (regexp_full_match(page, '[0-9]+') AND TRY_CAST(page AS BIGINT) > 0) THEN 'bad_page'
+         END AS status
+  FROM list_requests
+), f AS ({fill}),
+ranked AS (
+  SELECT r.request_id, r.ps, r.page,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY {text_key}, {num_key}, {cols}) AS position,
+         count(*) OVER (PARTITION BY r.request_id) AS total, {cols}
+  FROM r JOIN f ON r.ind IS NULL OR f.industry = r.ind
+  WHERE r.status IS NULL
+), paged AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN page = 'last' THEN greatest(1, CAST(ceil(total / ps) AS BIGINT))
+                   ELSE coalesce(TRY_CAST(page AS BIGINT), 1) END AS p
+    FROM ranked
+  ) WHERE ps IS NULL OR position BETWEEN (p - 1) * ps + 1 AND p * ps
+)
+SELECT request_id, 'ok' AS status, position, {", ".join(EMPLOYEE_COLUMNS)} FROM paged
+UNION ALL
+SELECT request_id, status, NULL AS position, {nulls} FROM r WHERE status IS NOT NULL
+UNION ALL
+SELECT request_id, 'empty', NULL, {nulls} FROM r
+WHERE status IS NULL AND request_id NOT IN (SELECT request_id FROM paged)
+"""
+
+
+# Reference answer in DuckDB SQL over views ``employees`` and ``list_requests``.
+SERVE_LIST_REQUESTS_SQL = _serve_sql()
