@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staffbook.functions.dates import DAYS_PER_YEAR, age_days, parse_birth_date
 from staffbook.operators import reports
 from staffbook.operators.reports import AS_OF
+from staffbook.workspace import materialize
 
 NULL_KEY = "null"
 EXPERIENCE_LIST = "average_salary_per_years_of_exp"
@@ -101,7 +102,7 @@ def report_responses(df: DataFrame, as_of: dt.date | str | None = AS_OF, k: int
     One grouping-sets aggregate over (industry), (years_of_experience) and
     (gender) computes every count and average in a single pass and shuffle, so
     all four responses describe the same table state. That small aggregated
-    result is checkpointed once and folded into the four JSON documents.
+    result is written once and folded into the four JSON documents.
     """
     days = age_days(parse_birth_date("date_of_birth"), as_of)
     base = df.select("industry", "years_of_experience", "gender", "salary", days.alias("age_days"))
@@ -112,7 +113,8 @@ def report_responses(df: DataFrame, as_of: dt.date | str | None = AS_OF, k: int
         F.count(F.lit(1)).alias("headcount"),
         F.avg("salary").alias("avg_salary"),
         (F.avg("age_days") / F.lit(float(DAYS_PER_YEAR))).alias("avg_age"),
-    ).checkpoint(eager=True)
+    )
+    groups = materialize(groups, "report_groups")
     by_industry = F.col("gid") == F.lit(3)
     by_experience = F.col("gid") == F.lit(5)
     by_gender = F.col("gid") == F.lit(6)

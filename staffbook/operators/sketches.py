@@ -37,9 +37,9 @@ def _misra_gries(capacity: int):
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
         yield pd.DataFrame(
             {
-                "is_null": [k is None for k in counters],
-                "industry": [k for k in counters],
-                "estimate": [v for v in counters.values()],
+                "is_null": pd.Series([k is None for k in counters], dtype=bool),
+                "industry": pd.Series(list(counters), dtype=object),
+                "estimate": pd.Series(list(counters.values()), dtype="int64"),
             }
         )
 

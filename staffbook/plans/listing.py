@@ -10,13 +10,14 @@ spans, never to one row per pair of request and employee.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.values import PLAIN_DIGITS
 from staffbook.operators.browse import fill_nulls
 from staffbook.plans.numbering import number_in_order
 from staffbook.schema import EMPLOYEE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
+from staffbook.workspace import materialize
 
 OK = "ok"
 EMPTY = "empty"
@@ -66,40 +67,62 @@ def _sort_key(columns: tuple[str, ...], sort: Column) -> Column:
     return F.coalesce(*[F.when(sort == F.lit(c), F.col(c)) for c in columns], F.lit(None))
 
 
-def numbered_listings(employees: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every listing's rows with their 1-based position, numbered in parallel.
+def listing_rows(employees: DataFrame) -> DataFrame:
+    """The filled rows, each with a unique ``row_ref`` and its ``tie`` rank.
 
-    ``listings`` holds distinct (l_sort, l_industry); a NULL industry means
-    no filter. A filtered listing joins rows on the filled industry; the
-    unfiltered ones take every row. The sort key picks the listing's column:
-    text keys and numeric keys are separate columns, so one sort orders all
-    listings, each by its own column, then id, then the rest in table order.
+    Rows sharing an id are ranked by all nine columns in table order. Within
+    any listing, rows equal in the sort column and id are ordered by the
+    remaining columns, which is exactly this rank, so ``(key, id, tie)`` is a
+    narrow sort key equivalent to the full one. Written once, so the row
+    references stay fixed for the joins that use them.
     """
     filled = fill_nulls(employees)
-    filtered = filled.join(
+    by_id = Window.partitionBy("id").orderBy(*[F.col(c) for c in EMPLOYEE_COLUMNS])
+    ranked = filled.withColumn("tie", F.dense_rank().over(by_id)).withColumn(
+        "row_ref", F.monotonically_increasing_id()
+    )
+    return materialize(ranked, "listing_rows")
+
+
+def numbered_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """``(listing_id, position, row_ref)`` for every listing, numbered in parallel.
+
+    ``listings`` holds ``listing_id`` and its (l_sort, l_industry); a NULL
+    industry means no filter. A filtered listing joins rows on the filled
+    industry; the unfiltered ones take every row. Only narrow keys are sorted:
+    the listing id, the listing's own column (text and numeric keys are
+    separate columns), id and the tie rank; full rows are fetched later for
+    the requested pages only.
+    """
+    narrow = rows.select(
+        "row_ref", "id", "tie", "industry", *[c for c in EMPLOYEE_COLUMNS if c not in ("id", "industry")]
+    )
+    filtered = narrow.join(
         listings.where(F.col("l_industry").isNotNull()),
-        filled["industry"] == listings["l_industry"],
+        narrow["industry"] == listings["l_industry"],
         "inner",
-    )
+    ).select(*narrow.columns, "listing_id", "l_sort")
     # Unfiltered listings differ only in their sort column, one of nine names,
     # so each row is copied once per such listing without a join.
-    sorts = sorted(
-        r[0] for r in listings.where(F.col("l_industry").isNull()).select("l_sort").distinct().collect()
-    )
-    unfiltered = filled.select(
-        *filled.columns,
-        F.explode(F.array(*[F.lit(s) for s in sorts])).alias("l_sort"),
-        F.lit(None).cast("string").alias("l_industry"),
-    ) if sorts else None
-    rows = filtered.select(*filled.columns, "l_sort", "l_industry")
-    if unfiltered is not None:
-        rows = rows.unionByName(unfiltered)
+    unfiltered_ids = listings.where(F.col("l_industry").isNull()).select("listing_id", "l_sort").collect()
+    copies = filtered
+    if unfiltered_ids:
+        pairs = F.array(
+            *[F.struct(F.lit(r[0]).alias("listing_id"), F.lit(r[1]).alias("l_sort")) for r in unfiltered_ids]
+        )
+        copies = copies.unionByName(
+            narrow.select(*narrow.columns, F.explode(pairs).alias("_l")).select(
+                *narrow.columns, "_l.listing_id", "_l.l_sort"
+            )
+        )
     sort = F.col("l_sort")
-    keyed = rows.withColumn("k_text", _sort_key(TEXT_COLUMNS, sort)).withColumn(
-        "k_num", _sort_key(NUMERIC_COLUMNS, sort)
+    keyed = copies.select(
+        "listing_id", "row_ref", "id", "tie",
+        _sort_key(TEXT_COLUMNS, sort).alias("k_text"),
+        _sort_key(NUMERIC_COLUMNS, sort).alias("k_num"),
     )
-    order = [F.col("k_text"), F.col("k_num"), *[F.col(c) for c in EMPLOYEE_COLUMNS]]
-    return number_in_order(keyed, order, groups=["l_sort", "l_industry"]).drop("k_text", "k_num")
+    order = [F.col("k_text"), F.col("k_num"), F.col("id"), F.col("tie")]
+    return number_in_order(keyed, order, groups=["listing_id"]).select("listing_id", "position", "row_ref")
 
 
 def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
@@ -113,23 +136,33 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     accepted = checked.where(F.col("status").isNull())
     refused = checked.where(F.col("status").isNotNull())
 
-    listings = accepted.select("l_sort", "l_industry").distinct()
-    numbered = numbered_listings(employees, listings).checkpoint(eager=True)
-    totals = numbered.groupBy("l_sort", "l_industry").agg(F.count(F.lit(1)).alias("total"))
-
-    keys = ["l_sort", "l_industry"]
-    t = totals.select(*[F.col(k).alias(f"t_{k}") for k in keys], "total")
-    sized = accepted.join(
-        t,
-        (accepted["l_sort"] == t["t_l_sort"]) & accepted["l_industry"].eqNullSafe(t["t_l_industry"]),
-        "left",
-    ).withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
+    # One id per distinct (sort column, filter). There is at most one listing
+    # per requested pair, so this small table is numbered in one task.
+    pairs = accepted.select("l_sort", "l_industry").distinct()
+    listings = materialize(
+        pairs.select(
+            F.row_number().over(Window.orderBy("l_sort", "l_industry")).cast("int").alias("listing_id"),
+            "l_sort",
+            "l_industry",
+        ),
+        "listings",
+    )
+    rows = listing_rows(employees)
+    numbered = numbered_listings(rows, listings)
+    totals = numbered.groupBy("listing_id").agg(F.count(F.lit(1)).alias("total"))
+
+    asked = accepted.join(
+        listings.withColumnRenamed("l_sort", "s").withColumnRenamed("l_industry", "i"),
+        (accepted["l_sort"] == F.col("s")) & accepted["l_industry"].eqNullSafe(F.col("i")),
+        "inner",
+    )
+    sized = asked.join(totals, "listing_id", "left").withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
     last_page = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size")))
     page = F.when(F.col("page") == F.lit("last"), last_page).otherwise(
         F.coalesce(F.col("page").try_cast("long"), F.lit(1))
     )
     ranged = sized.select(
-        "request_id", "l_sort", "l_industry",
+        "request_id", "listing_id",
         F.when(F.col("page_size").isNull(), F.lit(1))
         .otherwise((page - 1) * F.col("page_size") + 1).alias("first"),
         F.when(F.col("page_size").isNull(), F.col("total"))
@@ -140,19 +173,13 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
         "bucket",
         F.explode(F.sequence(F.floor((F.col("first") - 1) / F.lit(BUCKET)), F.floor((F.col("last") - 1) / F.lit(BUCKET)))),
     )
-    rows = numbered.withColumn("bucket", F.floor((F.col("position") - 1) / F.lit(BUCKET)))
-    w = wanted.select(
-        "request_id", "first", "last", "bucket",
-        F.col("l_sort").alias("w_sort"), F.col("l_industry").alias("w_industry"),
+    placed = numbered.withColumn("bucket", F.floor((F.col("position") - 1) / F.lit(BUCKET)))
+    hits = placed.join(wanted, ["listing_id", "bucket"], "inner").where(
+        F.col("position").between(F.col("first"), F.col("last"))
+    )
+    ok = hits.join(rows, "row_ref", "inner").select(
+        "request_id", F.lit(OK).alias("status"), "position", *EMPLOYEE_COLUMNS
     )
-    hits = rows.join(
-        w,
-        (rows["bucket"] == w["bucket"])
-        & (rows["l_sort"] == w["w_sort"])
-        & rows["l_industry"].eqNullSafe(w["w_industry"]),
-        "inner",
-    ).where(F.col("position").between(F.col("first"), F.col("last")))
-    ok = hits.select("request_id", F.lit(OK).alias("status"), "position", *EMPLOYEE_COLUMNS)
 
     def no_rows(df: DataFrame, status: Column) -> DataFrame:
         nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(EMPLOYEE_COLUMNS, _TYPES)]

@@ -4,8 +4,8 @@ A window ``row_number()`` without a partition key moves every row into one
 task. Instead the rows are range-partitioned and sorted by Spark, each row is
 tagged with its partition and its index inside it, and a small table of
 per-partition counts (one row per partition and group) gives each partition
-its starting offset. The tagged rows are checkpointed once, so both passes see
-the same partition contents.
+its starting offset. The tagged rows are written once to the shared folder,
+so both passes see the same tags.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffbook.workspace import materialize
+
 _PART = "_np_part"
 _ROW = "_np_row"
 
@@ -49,7 +51,7 @@ def number_in_order(
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
     if checkpoint:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = materialize(tagged, "numbering")
     stats = tagged.groupBy(_PART, *groups).agg(
         F.min(_ROW).alias("_np_first"), F.count(F.lit(1)).alias("_np_n")
     )
