@@ -107,6 +107,16 @@ def lookup_by_id(df: DataFrame, employee_id: int) -> DataFrame:
     return df.where(F.col("id") == F.lit(employee_id).cast("long"))
 
 
+def lookup_batch(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Raw rows whose id is in ``ids`` (a frame with an ``id`` column); a semi-join."""
+    return df.join(ids.select("id"), "id", "left_semi").select(*EMPLOYEE_COLUMNS)
+
+
+def sort_by_column(df: DataFrame, sort_by: str = "id") -> DataFrame:
+    """Rows in listing order: the column ascending, then id, then the rest."""
+    return df.orderBy(*listing_order(sort_by))
+
+
 def lookup_requests(df: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per (request, matching employee row): request_id and the raw columns.
 

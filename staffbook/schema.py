@@ -51,3 +51,26 @@ def employee_columns(prefix: str | None = None) -> list[Column]:
 def as_employees(df: DataFrame) -> DataFrame:
     """Project a frame to the nine employee columns with their declared types."""
     return df.select(*[F.col(c).cast(EMPLOYEE_TYPES[c]).alias(c) for c in EMPLOYEE_COLUMNS])
+
+
+def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring any input to the nine typed columns; set aside rows that do not fit.
+
+    Returns ``(valid, rejected)``. A row is rejected, with ``reason``
+    'missing_id' or 'bad_value', when id is NULL or a present value cannot be
+    cast to its column's type. Missing columns are NULL; extra ones are dropped.
+    """
+    present = set(df.columns)
+    raw = {c: F.col(c) if c in present else F.lit(None) for c in EMPLOYEE_COLUMNS}
+    typed = {c: raw[c].try_cast(EMPLOYEE_TYPES[c]) for c in EMPLOYEE_COLUMNS}
+    bad = None
+    for c in EMPLOYEE_COLUMNS:
+        term = raw[c].isNotNull() & typed[c].isNull()
+        bad = term if bad is None else bad | term
+    reason = F.when(raw["id"].isNull(), F.lit("missing_id")).when(bad, F.lit("bad_value"))
+    checked = df.select(*[typed[c].alias(c) for c in EMPLOYEE_COLUMNS], reason.alias("reason"))
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    rejected = df.select(
+        *[raw[c].cast("string").alias(c) for c in EMPLOYEE_COLUMNS], reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
+    return valid, rejected

@@ -18,3 +18,10 @@ def read_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "changes")
+
+
+def scan_table(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
+    """Every row and column of a catalog table (``db.name``) or a stored path."""
+    if "/" in source or ":" in source:
+        return spark.read.format(format).load(source)
+    return spark.table(source)

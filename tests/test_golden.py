@@ -156,3 +156,24 @@ def test_report_responses_agree_with_single_endpoints(spark):
     assert {e["years_of_experience"]: e["avg_salary"] for e in experience}[None] == 80000.5
     ages = all_four["get_average_age_per_industry"]
     assert ages["Retail"] == pytest.approx(1.5) and ages["null"] is None
+
+
+def test_conform_sets_aside_rows_that_do_not_fit(spark):
+    from staffbook.schema import conform
+
+    # Made-up raw rows with text in numeric columns.
+    raw = spark.createDataFrame(
+        [("1", "Ada", "52000.5", "3"), (None, "Ben", "1", "1"), ("3", "Cy", "n/a", "2"), ("x", "Di", None, None)],
+        "id string, first_name string, salary string, years_of_experience string",
+    )
+    valid, rejected = conform(raw)
+    assert [(r.id, r.salary, r.email) for r in valid.collect()] == [(1, 52000.5, None)]
+    assert sorted((r.first_name, r.reason) for r in rejected.collect()) == [
+        ("Ben", "missing_id"), ("Cy", "bad_value"), ("Di", "bad_value")]
+
+
+def test_batch_lookup_and_sort(spark):
+    df = employees_frame(spark)
+    ids = spark.createDataFrame([(9,), (9,), (42,), (2,)], "id long")
+    assert sorted(r.id for r in browse.lookup_batch(df, ids).collect()) == [2, 9, 9]
+    assert [r.id for r in browse.sort_by_column(df, "salary").collect()][:3] == [3, 8, 7]
