@@ -95,6 +95,7 @@ def start_maintained_table(
     checkpoint: str,
     trigger_once: bool = True,
     with_reports: bool = False,
+    keep_table: bool = True,
 ) -> StreamingQuery:
     """Keep ``root`` holding the employee table with every streamed request applied.
 
@@ -102,14 +103,17 @@ def start_maintained_table(
     read it with ``distinct`` by seq), valid ones are folded and merged into
     the stored patch, and a new version of patch and table is committed. With
     ``with_reports`` the industry headcounts and salary sums are kept too,
-    updated by the difference between the affected ids' old and new rows.
+    updated by the difference between the affected ids' old and new rows;
+    ``keep_table=False`` keeps only the patch and the reports.
     """
     spark = employees.sparkSession
     log = VersionLog(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.has_batch(batch_id):
+        latest = log.latest()
+        if latest is not None and latest[0] >= batch_id:
             return  # committed before a restart; its output is already current
+        current = None if latest is None else latest[1]
         labelled = batch.withColumn("reason", ch.status())
         _overwrite_batch(
             labelled.where(F.col("reason") != F.lit(ch.OK)).select(*ch.CHANGE_COLUMNS, "reason"),
@@ -117,16 +121,17 @@ def start_maintained_table(
             batch_id,
         )
         batch_net = ch.net_changes(labelled.where(F.col("reason") == F.lit(ch.OK)))
-        current = log.current()
         old_net = None if current is None else spark.read.parquet(current["net"])
         net = merge_net(old_net, batch_net)
         tables = {"net": net}
-        tables["table"] = patched(employees, spark.read.parquet(log.stage(batch_id, "net", net)))
+        new_net = spark.read.parquet(log.stage(batch_id, "net", net))
+        if keep_table:
+            tables["table"] = patched(employees, new_net)
         if with_reports:
             touched = batch_net.select("id")
             before = employees.join(touched, "id", "left_semi")
             old_rows = before if old_net is None else patched(before, old_net)
-            new_rows = patched(before, spark.read.parquet(log.staged(batch_id, "net")))
+            new_rows = patched(before, new_net)
             delta = industry_totals(new_rows).unionByName(negate(industry_totals(old_rows)))
             previous = None if current is None else spark.read.parquet(current["industry_totals"])
             base = industry_totals(employees) if previous is None else previous

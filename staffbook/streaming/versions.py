@@ -35,16 +35,17 @@ class VersionLog:
                 return None
             raise
 
-    def current(self) -> dict[str, str] | None:
+    def latest(self) -> tuple[int, dict[str, str]] | None:
+        """(batch id, output paths) of the last committed batch."""
         entries = self._entries()
         if entries is None:
             return None
         row = entries.orderBy(F.col("batch_id").desc()).first()
-        return None if row is None else json.loads(row["outputs"])
+        return None if row is None else (int(row["batch_id"]), json.loads(row["outputs"]))
 
-    def has_batch(self, batch_id: int) -> bool:
-        entries = self._entries()
-        return entries is not None and entries.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+    def current(self) -> dict[str, str] | None:
+        latest = self.latest()
+        return None if latest is None else latest[1]
 
     def staged(self, batch_id: int, name: str) -> str:
         return f"{self.root}/versions/{batch_id}/{name}"
