@@ -105,30 +105,31 @@ def load_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
+# The fields of one array element, as text.
+ELEMENT_SCHEMA = T.StructType([f for f in RAW_RECORD_SCHEMA.fields if f.name != CORRUPT])
+_ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
+
+
 def read_array_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of records, one row per element.
 
-    A document is read whole (``multiLine``), so one file is one task; many
-    files are read in parallel. Rows carry ``raw`` (text fields) and
-    ``file_path``.
+    A document cannot be split by line, so each file is read whole (one task
+    per file, many files in parallel) and parsed by ``from_json`` as an array
+    of text-field records. Rows carry ``raw`` (NULL for a document that is
+    not a valid array) and ``file_path``.
     """
-    elements = (
-        spark.read.schema(RAW_RECORD_SCHEMA)
-        .options(**{**STRICT_JSON, "multiLine": "true"})
-        .json(path)
-    )
-    return elements.select(
-        F.struct(*[F.col(c) for c in RAW_RECORD_SCHEMA.fieldNames()]).alias("raw"),
+    docs = spark.read.text(path, wholetext=True).select(
+        F.from_json(F.col("value"), T.ArrayType(ELEMENT_SCHEMA), _ARRAY_OPTIONS).alias("records"),
         F.col("_metadata.file_path").alias("file_path"),
     )
+    return docs.select(F.explode_outer("records").alias("raw"), "file_path")
 
 
 def load_array_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Typed employees from array documents, and the elements set aside."""
     raw = read_array_documents(spark, path)
     checked = raw.withColumn(
-        "reason",
-        F.when(F.col(f"raw.{CORRUPT}").isNotNull(), F.lit(MALFORMED)).otherwise(record_problem("raw")),
+        "reason", F.when(F.col("raw").isNull(), F.lit(MALFORMED)).otherwise(record_problem("raw"))
     )
     loaded = checked.where(F.col("reason").isNull()).select(*typed_record("raw"))
     rejected = checked.where(F.col("reason").isNotNull()).select(
