@@ -292,3 +292,19 @@ TOP_INDUSTRIES_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.TOP_INDUSTR
 LOOKUP_AFTER_CHANGES_SQL = changes.after_changes_sql(browse.LOOKUP_EMPLOYEES_SQL)
 LIST_EMPLOYEES_AFTER_CHANGES_SQL = changes.after_changes_sql(browse.listing_sql("last_name", "n/a", 51, 100))
 SERVE_LIST_REQUESTS_AFTER_CHANGES_SQL = changes.after_changes_sql(listing.SERVE_LIST_REQUESTS_SQL)
+
+# Reference answers for the jobs that write a new table and read it back.
+SAME_EMPLOYEES_SQL = "SELECT * FROM employees"
+UPDATE_EMPLOYEE_SQL = """
+SELECT id, first_name, last_name, email, gender, date_of_birth,
+       CASE WHEN id = 7 THEN 'Retail Grocery' ELSE industry END AS industry,
+       CASE WHEN id = 7 THEN 91000.5 ELSE salary END AS salary,
+       years_of_experience
+FROM employees
+"""
+DELETE_EMPLOYEE_SQL = "SELECT * FROM employees WHERE id <> 7"
+EXPORT_SORTED_LISTING_SQL = (
+    "SELECT CAST(ceil(position / 25) AS BIGINT) AS page, * FROM ("
+    + browse.listing_sql("salary", None, None, None)
+    + ")"
+)

@@ -35,7 +35,7 @@ def number_in_order(
     order: Sequence[Column | str],
     groups: Sequence[str] = (),
     name: str = "position",
-    checkpoint: bool = True,
+    materialized: bool = True,
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row within its group, in ``order``.
 
@@ -50,7 +50,7 @@ def number_in_order(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
-    if checkpoint:
+    if materialized:
         tagged = materialize(tagged, "numbering")
     stats = tagged.groupBy(_PART, *groups).agg(
         F.min(_ROW).alias("_np_first"), F.count(F.lit(1)).alias("_np_n")

@@ -53,6 +53,11 @@ CASES = {
         jobs.serve_list_requests_after_changes, jobs.SERVE_LIST_REQUESTS_AFTER_CHANGES_SQL),
     "load_employees_json": (jobs.load_employees_json, json_feed.LOAD_EMPLOYEES_JSON_SQL),
     "rejected_employee_json": (jobs.rejected_employee_json, json_feed.REJECTED_EMPLOYEE_JSON_SQL),
+    "scan_employees_jdbc": (jobs.scan_employees_jdbc, jobs.SAME_EMPLOYEES_SQL),
+    "replace_employees_table": (jobs.replace_employees_table, jobs.SAME_EMPLOYEES_SQL),
+    "update_employee": (jobs.update_employee, jobs.UPDATE_EMPLOYEE_SQL),
+    "delete_employee": (jobs.delete_employee, jobs.DELETE_EMPLOYEE_SQL),
+    "export_sorted_listing": (jobs.export_sorted_listing, jobs.EXPORT_SORTED_LISTING_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
