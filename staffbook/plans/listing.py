@@ -85,44 +85,63 @@ def listing_rows(employees: DataFrame) -> DataFrame:
 
 
 def numbered_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """``(listing_id, position, row_ref)`` for every listing, numbered in parallel.
-
-    ``listings`` holds ``listing_id`` and its (l_sort, l_industry); a NULL
-    industry means no filter. A filtered listing joins rows on the filled
-    industry; the unfiltered ones take every row. Only narrow keys are sorted:
-    the listing id, the listing's own column (text and numeric keys are
-    separate columns), id and the tie rank; full rows are fetched later for
-    the requested pages only.
+    """``(listing_id, position, row_ref)`` for the requested listings.
+
+    ``listings`` holds ``listing_id``, its (l_sort, l_industry) (a NULL
+    industry means no filter) and ``deep``. A filtered listing joins rows on
+    the filled industry; the unfiltered ones take every row. Only narrow keys
+    are sorted: the listing's own column (text and numeric keys are separate
+    columns), id and the tie rank; full rows are fetched later for the
+    requested pages only.
+
+    A deep listing (a request needs its end, all of it, or a position past
+    Spark's window group limit threshold) is numbered whole by the parallel
+    sort. A shallow one needs only its first ``max_need`` positions, so a
+    per-listing ``row_number`` with that constant limit is planned as a window
+    group limit: each task keeps only its first rows per listing before the
+    shuffle, so no task receives a whole listing.
     """
     narrow = rows.select(
         "row_ref", "id", "tie", "industry", *[c for c in EMPLOYEE_COLUMNS if c not in ("id", "industry")]
     )
+    attrs = ["listing_id", "l_sort", "deep"]
     filtered = narrow.join(
         listings.where(F.col("l_industry").isNotNull()),
         narrow["industry"] == listings["l_industry"],
         "inner",
-    ).select(*narrow.columns, "listing_id", "l_sort")
+    ).select(*narrow.columns, *attrs)
     # Unfiltered listings differ only in their sort column, one of nine names,
     # so each row is copied once per such listing without a join.
-    unfiltered_ids = listings.where(F.col("l_industry").isNull()).select("listing_id", "l_sort").collect()
+    unfiltered = listings.where(F.col("l_industry").isNull()).select(*attrs).collect()
     copies = filtered
-    if unfiltered_ids:
-        pairs = F.array(
-            *[F.struct(F.lit(r[0]).alias("listing_id"), F.lit(r[1]).alias("l_sort")) for r in unfiltered_ids]
-        )
+    if unfiltered:
+        structs = F.array(*[F.struct(*[F.lit(r[a]).alias(a) for a in attrs]) for r in unfiltered])
         copies = copies.unionByName(
-            narrow.select(*narrow.columns, F.explode(pairs).alias("_l")).select(
-                *narrow.columns, "_l.listing_id", "_l.l_sort"
+            narrow.select(*narrow.columns, F.explode(structs).alias("_l")).select(
+                *narrow.columns, *[f"_l.{a}" for a in attrs]
             )
         )
     sort = F.col("l_sort")
     keyed = copies.select(
-        "listing_id", "row_ref", "id", "tie",
+        "listing_id", "row_ref", "id", "tie", "deep",
         _sort_key(TEXT_COLUMNS, sort).alias("k_text"),
         _sort_key(NUMERIC_COLUMNS, sort).alias("k_num"),
     )
     order = [F.col("k_text"), F.col("k_num"), F.col("id"), F.col("tie")]
-    return number_in_order(keyed, order, groups=["listing_id"]).select("listing_id", "position", "row_ref")
+    out = number_in_order(keyed.where(F.col("deep")), order, groups=["listing_id"]).select(
+        "listing_id", "position", "row_ref"
+    )
+    limit = listings.where(~F.col("deep")).agg(F.max("max_need")).first()[0]
+    if limit is not None:
+        ranked = keyed.where(~F.col("deep")).withColumn(
+            "rn", F.row_number().over(Window.partitionBy("listing_id").orderBy(*order))
+        )
+        out = out.unionByName(
+            ranked.where(F.col("rn") <= F.lit(int(limit))).select(
+                "listing_id", F.col("rn").cast("long").alias("position"), "row_ref"
+            )
+        )
+    return out
 
 
 def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
@@ -136,31 +155,47 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     accepted = checked.where(F.col("status").isNull())
     refused = checked.where(F.col("status").isNotNull())
 
+    numeric_page = F.coalesce(F.col("page").try_cast("long"), F.lit(1))
+    is_last = F.coalesce(F.col("page") == F.lit("last"), F.lit(False))
+    # The last position a request needs; NULL when it needs the listing's end.
+    need = F.when(F.col("page_size").isNotNull() & ~is_last, numeric_page * F.col("page_size"))
+
+    # A listing is shallow when every request needs only positions up to the
+    # limit Spark cuts per task before the shuffle (a window group limit).
+    shallow_limit = int(
+        employees.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    )
     # One id per distinct (sort column, filter). There is at most one listing
     # per requested pair, so this small table is numbered in one task.
-    pairs = accepted.select("l_sort", "l_industry").distinct()
+    pairs = accepted.withColumn("need", need).groupBy("l_sort", "l_industry").agg(
+        F.max(F.col("need").isNull() | (F.col("need") > F.lit(shallow_limit))).alias("deep"),
+        F.max("need").alias("max_need"),
+    )
     listings = materialize(
         pairs.select(
             F.row_number().over(Window.orderBy("l_sort", "l_industry")).cast("int").alias("listing_id"),
-            "l_sort",
-            "l_industry",
+            "l_sort", "l_industry", "deep", "max_need",
         ),
         "listings",
     )
     rows = listing_rows(employees)
     numbered = numbered_listings(rows, listings)
-    totals = numbered.groupBy("listing_id").agg(F.count(F.lit(1)).alias("total"))
+    deep = listings.where(F.col("deep")).select("listing_id")
+    totals = numbered.join(deep, "listing_id", "left_semi").groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("total")
+    )
 
     asked = accepted.join(
-        listings.withColumnRenamed("l_sort", "s").withColumnRenamed("l_industry", "i"),
+        listings.select("listing_id", F.col("l_sort").alias("s"), F.col("l_industry").alias("i")),
         (accepted["l_sort"] == F.col("s")) & accepted["l_industry"].eqNullSafe(F.col("i")),
         "inner",
     )
-    sized = asked.join(totals, "listing_id", "left").withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
-    last_page = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size")))
-    page = F.when(F.col("page") == F.lit("last"), last_page).otherwise(
-        F.coalesce(F.col("page").try_cast("long"), F.lit(1))
+    # Totals exist for deep listings only; a shallow page never passes its limit.
+    sized = asked.join(totals, "listing_id", "left").withColumn(
+        "total", F.coalesce(F.col("total"), F.lit(shallow_limit))
     )
+    last_page = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size")))
+    page = F.when(is_last, last_page).otherwise(numeric_page)
     ranged = sized.select(
         "request_id", "listing_id",
         F.when(F.col("page_size").isNull(), F.lit(1))
@@ -168,7 +203,6 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.col("page_size").isNull(), F.col("total"))
         .otherwise(F.least(page * F.col("page_size"), F.col("total"))).alias("last"),
     )
-    empty = ranged.where(F.col("first") > F.col("last"))
     wanted = ranged.where(F.col("first") <= F.col("last")).withColumn(
         "bucket",
         F.explode(F.sequence(F.floor((F.col("first") - 1) / F.lit(BUCKET)), F.floor((F.col("last") - 1) / F.lit(BUCKET)))),
@@ -180,6 +214,7 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     ok = hits.join(rows, "row_ref", "inner").select(
         "request_id", F.lit(OK).alias("status"), "position", *EMPLOYEE_COLUMNS
     )
+    empty = accepted.join(hits.select("request_id"), "request_id", "left_anti")
 
     def no_rows(df: DataFrame, status: Column) -> DataFrame:
         nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(EMPLOYEE_COLUMNS, _TYPES)]
