@@ -16,9 +16,10 @@ from staffbook.plans.numbering import number_in_order
 from staffbook.schema import EMPLOYEE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 
 NULL_TEXT = "None"
-# Pages ending at or before this position are cut with one top-k sort; deeper
-# pages are served from a parallel numbering of the whole sorted listing.
-TOP_K_PAGE_LIMIT = 100_000
+# Pages ending at or before this position are cut with one top-k sort, whose
+# final merge holds this many rows per input partition; deeper pages are served
+# from a parallel numbering of the whole sorted listing.
+TOP_K_PAGE_LIMIT = 1_000
 
 
 def fill_nulls(df: DataFrame) -> DataFrame:
