@@ -122,7 +122,8 @@ def update_employees_batch(employees: DataFrame, changes: DataFrame) -> DataFram
 
 def delete_employees_batch(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Only the deletes: remove every row of each id with a delete request."""
-    deleted = changes.where((F.col("op") == F.lit(DELETE)) & F.col("id").isNotNull()).select("id")
+    # Distinct first: repeated deletes of a hot id collapse on the map side.
+    deleted = changes.where((F.col("op") == F.lit(DELETE)) & F.col("id").isNotNull()).select("id").distinct()
     return employees.join(deleted, "id", "left_anti").select(*EMPLOYEE_COLUMNS)
 
 
