@@ -96,6 +96,7 @@ def start_maintained_table(
     trigger_once: bool = True,
     with_reports: bool = False,
     keep_table: bool = True,
+    compact_every: int = 1,
 ) -> StreamingQuery:
     """Keep ``root`` holding the employee table with every streamed request applied.
 
@@ -105,7 +106,15 @@ def start_maintained_table(
     ``with_reports`` the industry headcounts and salary sums are kept too,
     updated by the difference between the affected ids' old and new rows;
     ``keep_table=False`` keeps only the patch and the reports.
+
+    The starting table is copied once into ``root/versions``. Each batch then
+    writes only the merged patch, whose size follows the number of changed
+    ids, not the table's; the full table is written every ``compact_every``
+    batches. Between those, ``read_maintained`` applies the patch to the
+    stored start on read, so the table is always readable.
     """
+    if compact_every < 1:
+        raise ValueError("compact_every must be a positive integer")
     spark = employees.sparkSession
     log = VersionLog(spark, root)
 
@@ -123,10 +132,12 @@ def start_maintained_table(
         batch_net = ch.net_changes(labelled.where(F.col("reason") == F.lit(ch.OK)))
         old_net = None if current is None else spark.read.parquet(current["net"])
         net = merge_net(old_net, batch_net)
-        tables = {"net": net}
+        tables: dict[str, DataFrame | str] = {"net": net}
         new_net = spark.read.parquet(log.stage(batch_id, "net", net))
         if keep_table:
-            tables["table"] = patched(employees, new_net)
+            tables["base"] = current["base"] if current and "base" in current else employees
+            if (batch_id + 1) % compact_every == 0:
+                tables["table"] = patched(employees, new_net)
         if with_reports:
             touched = batch_net.select("id")
             before = employees.join(touched, "id", "left_semi")
@@ -183,9 +194,15 @@ def live_avg_salary(totals: DataFrame) -> DataFrame:
 
 
 def read_maintained(spark: SparkSession, root: str, name: str = "table") -> DataFrame:
-    """The last committed version of a maintained output."""
+    """The last committed version of a maintained output.
+
+    The table is read as written when the last batch compacted it, else as
+    the stored start with the current patch applied.
+    """
     current = VersionLog(spark, root).current()
     if current is None:
         raise ValueError(f"{root} has no committed batch yet")
+    if name == "table" and "table" not in current:
+        return patched(spark.read.parquet(current["base"]), spark.read.parquet(current["net"]))
     df = spark.read.parquet(current[name])
     return df.select(*EMPLOYEE_COLUMNS) if name == "table" else df

@@ -55,9 +55,13 @@ class VersionLog:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+    def commit(self, batch_id: int, outputs: dict[str, DataFrame | str]) -> None:
+        """Write the outputs (a path is an output kept from an earlier batch), then the manifest."""
         paths = {}
         for name, df in outputs.items():
+            if isinstance(df, str):
+                paths[name] = df
+                continue
             path = self.staged(batch_id, name)
             if name != "net" or not self._exists(path):
                 self.stage(batch_id, name, df)

@@ -54,6 +54,17 @@ def test_maintained_table_and_live_reports_survive_restarts(spark, scratch):
     assert {(r.seq, r.reason) for r in quarantine.collect()} == {(4, "missing_id"), (5, "empty_patch")}
 
 
+def test_patch_only_batches_read_like_compacted_ones(spark, scratch):
+    employees = employees_frame(spark)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    for i, rows in enumerate(WAVES):
+        land(spark, landing, rows, i)
+        stream = sc.read_change_stream(spark, landing, files_per_batch=1)
+        sc.start_maintained_table(employees, stream, out, ckpt, compact_every=100).awaitTermination()
+    expected = changes.apply_changes(employees, changes_frame(spark, ALL))
+    assert bag(sc.read_maintained(spark, out)) == bag(expected)
+
+
 def test_validation_stream_has_one_row_per_seq(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     for i, rows in enumerate(WAVES):
