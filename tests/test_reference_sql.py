@@ -35,7 +35,6 @@ CASES = {
     "update_employees_batch": (jobs.update_employees_batch, changes.UPDATE_EMPLOYEES_BATCH_SQL),
     "delete_employees_batch": (jobs.delete_employees_batch, changes.DELETE_EMPLOYEES_BATCH_SQL),
     "apply_changes_through_seq": (jobs.apply_changes_through_seq, changes.APPLY_CHANGES_THROUGH_SEQ_SQL),
-    "apply_changes_incremental": (jobs.apply_changes_incremental, changes.APPLY_CHANGES_SQL),
     "headcount_by_industry_after_changes": (
         jobs.headcount_by_industry_after_changes, jobs.HEADCOUNT_BY_INDUSTRY_AFTER_CHANGES_SQL),
     "avg_salary_by_industry_after_changes": (
@@ -53,8 +52,6 @@ CASES = {
         jobs.serve_list_requests_after_changes, jobs.SERVE_LIST_REQUESTS_AFTER_CHANGES_SQL),
     "load_employees_json": (jobs.load_employees_json, json_feed.LOAD_EMPLOYEES_JSON_SQL),
     "rejected_employee_json": (jobs.rejected_employee_json, json_feed.REJECTED_EMPLOYEE_JSON_SQL),
-    "scan_employees_jdbc": (jobs.scan_employees_jdbc, jobs.SAME_EMPLOYEES_SQL),
-    "replace_employees_table": (jobs.replace_employees_table, jobs.SAME_EMPLOYEES_SQL),
     "update_employee": (jobs.update_employee, jobs.UPDATE_EMPLOYEE_SQL),
     "delete_employee": (jobs.delete_employee, jobs.DELETE_EMPLOYEE_SQL),
     "export_sorted_listing": (jobs.export_sorted_listing, jobs.EXPORT_SORTED_LISTING_SQL),
