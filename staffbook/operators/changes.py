@@ -93,7 +93,8 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     return net.select("id", *[F.col(f"{c}.v").alias(c) for c in VALUE_COLUMNS])
 
 
-def _patched(employees: DataFrame, net: DataFrame, drop_deleted: bool) -> DataFrame:
+def patch_rows(employees: DataFrame, net: DataFrame, drop_deleted: bool) -> DataFrame:
+    """Apply a folded patch (from ``net_changes``) to the rows with its ids."""
     e = employees.alias("e")
     n = net.alias("n")
     joined = e.join(n, F.col("e.id") == F.col("n.id"), "left")
@@ -112,12 +113,12 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     keeps its occurrence count and takes, per column, the latest valid value.
     Nothing is inserted for ids with no employee.
     """
-    return _patched(employees, net_changes(changes), drop_deleted=True)
+    return patch_rows(employees, net_changes(changes), drop_deleted=True)
 
 
 def update_employees_batch(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Only the valid updates; deletes are ignored and no row is removed."""
-    return _patched(employees, net_changes(changes, deletes=False), drop_deleted=False)
+    return patch_rows(employees, net_changes(changes, deletes=False), drop_deleted=False)
 
 
 def delete_employees_batch(employees: DataFrame, changes: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def lower_median(df: DataFrame, column: str) -> int | float | None:
     are numbered by a parallel sort instead of being gathered in one task.
     """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    n = values.count()
-    if n == 0:
-        return None
     numbered = number_in_order(values, [F.col(column)])
+    n = numbered.agg(F.max("position")).first()[0]
+    if n is None:
+        return None
     return numbered.where(F.col("position") == F.lit((n + 1) // 2)).first()[column]

@@ -36,9 +36,13 @@ def replace_table(
     Refuses, before writing anything, a target that is one of the frame's
     input files or a folder holding any of them, since overwriting would
     delete the input mid-read; and refuses an existing target unless
-    ``overwrite`` is asked for. No index column is added.
+    ``overwrite`` is asked for. No index column is added. With
+    ``format="jdbc"`` the target is a table name and ``options`` carry the
+    connection (``url``, ``driver``, ...).
     """
     spark = df.sparkSession
+    if format == "jdbc":
+        return _replace_jdbc(df, target, overwrite, **options)
     dest = _norm(target)
     for f in df.inputFiles():
         src = _norm(f)
@@ -53,6 +57,16 @@ def replace_table(
     return spark.read.format(format).options(**options).load(target)
 
 
+def _replace_jdbc(df: DataFrame, table: str, overwrite: bool, **options: str) -> DataFrame:
+    """Replace a database table; the database refuses to create one that exists."""
+    for f in df.inputFiles():
+        if f.rstrip("/").endswith("/" + table):
+            raise ValueError(f"table {table} is read by this frame; write to another table")
+    mode = "overwrite" if overwrite else "errorifexists"
+    df.write.format("jdbc").mode(mode).options(dbtable=table, **options).save()
+    return df.sparkSession.read.format("jdbc").options(dbtable=table, **options).load()
+
+
 def records_json(df: DataFrame, columns: tuple[str, ...] = EMPLOYEE_COLUMNS) -> DataFrame:
     """One JSON object per row with every column, NULL kept as JSON null."""
     return df.select(

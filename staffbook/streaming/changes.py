@@ -85,7 +85,7 @@ def merge_net(previous: DataFrame | None, batch_net: DataFrame) -> DataFrame:
 
 def patched(employees: DataFrame, net: DataFrame) -> DataFrame:
     """The employee table with a folded patch applied."""
-    return ch._patched(employees, net, drop_deleted=True)
+    return ch.patch_rows(employees, net, drop_deleted=True)
 
 
 def start_maintained_table(

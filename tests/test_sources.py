@@ -87,6 +87,18 @@ def test_jdbc_round_trip_in_id_ranges(spark):
     assert Counter(tuple(r) for r in back.collect()) == Counter(GOLDEN_EMPLOYEES)
 
 
+def test_replace_a_database_table(spark):
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    spark.createDataFrame([(1,)], "x int").write.format("jdbc").options(
+        url=url, dbtable="EMPLOYEES", driver=driver).save()
+    with pytest.raises(Exception):
+        sinks.replace_table(employees_frame(spark), "EMPLOYEES", format="jdbc", url=url, driver=driver)
+    back = sinks.replace_table(employees_frame(spark), "EMPLOYEES", overwrite=True, format="jdbc",
+                               url=url, driver=driver)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(GOLDEN_EMPLOYEES)
+
+
 def test_exported_records_keep_nulls(spark, scratch):
     import json
 
