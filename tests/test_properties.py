@@ -132,3 +132,66 @@ def test_json_records_round_trip(spark, rows):
     loaded, rejected = json_feed.load_lines(feed)
     assert rejected.count() == 0
     assert Counter(tuple(r) for r in loaded.collect()) == Counter(rows)
+
+
+@SETTINGS
+@given(rows=st.lists(employee, min_size=0, max_size=15), size=st.integers(1, 6),
+       sort_by=st.sampled_from(list(EMPLOYEE_COLUMNS)))
+def test_deep_pages_match_top_k_pages(spark, rows, size, sort_by):
+    emp = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
+    last = max(1, math.ceil(len(rows) / size))
+    for page in (1, last, last + 1):
+        shallow = browse.list_employees(emp, sort_by, page_size=size, page=page).collect()
+        saved = browse.TOP_K_PAGE_LIMIT
+        browse.TOP_K_PAGE_LIMIT = 0  # force the parallel numbering path
+        try:
+            deep = browse.list_employees(emp, sort_by, page_size=size, page=page).collect()
+        finally:
+            browse.TOP_K_PAGE_LIMIT = saved
+        assert sorted(map(tuple, shallow)) == sorted(map(tuple, deep))
+
+
+list_request = st.tuples(
+    st.sampled_from([None, "", "id", "salary", "last_name", "industry", "Salary", "years_of_experience"]),
+    st.sampled_from([None, "", "A", "None", "B ", "a"]),
+    st.sampled_from([None, "1", "2", "3", "0", "-1", "x", "007"]),
+    st.sampled_from([None, "1", "2", "5", "last", "0", "x"]),
+)
+
+
+@SETTINGS
+@given(rows=st.lists(employee, min_size=0, max_size=14), asks=st.lists(list_request, min_size=1, max_size=6),
+       threshold=st.sampled_from(["1", "4", "1000"]))
+def test_served_requests_equal_single_listings(spark, rows, asks, threshold):
+    from staffbook.plans import listing
+
+    emp = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
+    requests = spark.createDataFrame(
+        [(i, *a) for i, a in enumerate(asks)],
+        "request_id long, sort_by string, industry string, page_size string, page string",
+    )
+    previous = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+    try:
+        served = listing.serve_list_requests(emp, requests).collect()
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", previous)
+    for i, (sort_by, industry, page_size, page) in enumerate(asks):
+        mine = sorted((r.status, r.position, r.id, r.first_name, r.industry, r.salary)
+                      for r in served if r.request_id == i)
+        sort_by = "id" if sort_by is None else sort_by
+        if sort_by not in EMPLOYEE_COLUMNS:
+            assert mine == [("bad_sort_by", None, None, None, None, None)]
+            continue
+        if page_size is not None and not (page_size.isdigit() and int(page_size) > 0):
+            assert mine == [("bad_page_size", None, None, None, None, None)]
+            continue
+        if page_size is not None and page is not None and page != "last" and not (page.isdigit() and int(page) > 0):
+            assert mine == [("bad_page", None, None, None, None, None)]
+            continue
+        kwargs = {} if page_size is None else {"page_size": int(page_size), "page": page or 1}
+        if "page" in kwargs and kwargs["page"] != "last":
+            kwargs["page"] = int(kwargs["page"])
+        want = browse.list_employees(emp, sort_by, industry or None, **kwargs).collect()
+        expected = sorted(("ok", r.position, r.id, r.first_name, r.industry, r.salary) for r in want)
+        assert mine == (expected or [("empty", None, None, None, None, None)])
