@@ -1,11 +1,13 @@
 """Answering a log of listing requests in one distributed plan.
 
 Each request names a sort column, an optional industry filter and a page.
-Requests that share (sort column, filter) share one listing. All listings are
-numbered together by one range-partitioned sort, keyed by the listing, so no
-task ever holds a whole listing. Pages are then fetched by an equi-join on
-(listing, position bucket): a request expands to the few buckets its page
-spans, never to one row per pair of request and employee.
+Requests that share (sort column, filter) share one listing. Listings whose
+requests need only their first rows are cut by a per-task window group limit;
+the others are numbered together by one range-partitioned sort keyed by the
+listing. Either way no task ever holds a whole listing. Pages are then
+fetched by an equi-join on (listing, position bucket): a request expands to
+the few buckets its page spans, never to one row per pair of request and
+employee, and full rows are joined back for the returned positions only.
 """
 
 from __future__ import annotations
