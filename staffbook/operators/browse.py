@@ -68,23 +68,19 @@ def _positive_int(value: object, name: str) -> int:
     return value
 
 
-def list_employees(
-    df: DataFrame,
-    sort_by: str = "id",
-    industry: str | None = None,
-    page_size: int | None = None,
-    page: int | str = 1,
+def paginate(
+    rows: DataFrame, order: list[Column], page_size: int | None = None, page: int | str = 1
 ) -> DataFrame:
-    """The listing: ``position`` plus the nine filled columns, for one page.
+    """``position`` plus the rows of one 1-based page in ``order``.
 
-    Without ``page_size`` every row returns. ``page`` is 1-based or 'last'
+    Without ``page_size`` every row returns, numbered. ``page`` may be 'last'
     (the final page; page 1 when there are no rows, which costs one count).
-    A page past the end is empty.
+    A page past the end is empty. Shallow pages are one top-k sort; deeper
+    ones are cut from the parallel numbering of all rows.
     """
-    order = listing_order(sort_by)
-    rows = fill_nulls(filter_industry(df, industry))
+    columns = [c for c in rows.columns]
     if page_size is None:
-        return number_in_order(rows, order).select("position", *EMPLOYEE_COLUMNS)
+        return number_in_order(rows, order).select("position", *columns)
     size = _positive_int(page_size, "page_size")
     if page == "last":
         number = max(1, math.ceil(rows.count() / size))
@@ -97,10 +93,27 @@ def list_employees(
         cut = rows.orderBy(*order).offset(first - 1).limit(size)
         return cut.select(
             (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("long").alias("position"),
-            *EMPLOYEE_COLUMNS,
+            *columns,
         )
     numbered = number_in_order(rows, order)
-    return numbered.where(F.col("position").between(first, last)).select("position", *EMPLOYEE_COLUMNS)
+    return numbered.where(F.col("position").between(first, last)).select("position", *columns)
+
+
+def list_employees(
+    df: DataFrame,
+    sort_by: str = "id",
+    industry: str | None = None,
+    page_size: int | None = None,
+    page: int | str = 1,
+) -> DataFrame:
+    """The listing: ``position`` plus the nine filled columns, for one page.
+
+    Filter (on the raw column, so it reaches the scan), fill, sort by the
+    column then id then the rest, and cut the page (see ``paginate``).
+    """
+    order = listing_order(sort_by)
+    rows = fill_nulls(filter_industry(df, industry)).select(*EMPLOYEE_COLUMNS)
+    return paginate(rows, order, page_size, page)
 
 
 def lookup_by_id(df: DataFrame, employee_id: int) -> DataFrame:

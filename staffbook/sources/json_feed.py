@@ -105,6 +105,34 @@ def load_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole files (``value``, ``_metadata``) as a feed: file_name, line_no, body.
+
+    A JSON Lines file cannot hold a newline inside a line, so blank lines
+    carry no record and are not numbered. The file name is a
+    ``file_name=<name>`` folder when the files are laid out that way, else the
+    file's own name.
+    """
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
+    name = F.when(folder != F.lit(""), F.url_decode(folder)).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+    lines = F.filter(F.split(F.col("value"), "\n"), lambda x: F.trim(x, F.lit(" \t\r")) != F.lit(""))
+    exploded = files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "body"))
+    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "body")
+
+
+def load_json(spark: SparkSession, path: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load JSON files: JSON Lines by default, or one array document per file.
+
+    Each file is read whole (one task per file, many in parallel) so that a
+    rejected line keeps its file and line number.
+    """
+    if multi_line:
+        return load_array_documents(spark, path)
+    files = spark.read.text(path, wholetext=True).select("value", "_metadata")
+    return load_lines(file_lines(files))
+
+
 # The fields of one array element, as text.
 ELEMENT_SCHEMA = T.StructType([f for f in RAW_RECORD_SCHEMA.fields if f.name != CORRUPT])
 _ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}

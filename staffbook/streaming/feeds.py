@@ -40,21 +40,6 @@ def start_lookup_answers(
     return writer.start()
 
 
-def landed_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole landed files as a feed: ``file_name``, ``line_no``, ``body``.
-
-    A JSON Lines file cannot hold a newline inside a line, so blank lines
-    carry no record and are not numbered. The file name is the landing
-    sub-folder ``file_name=<name>`` when present, else the file's own name.
-    """
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
-    name = F.when(folder != F.lit(""), F.url_decode(folder)).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
-    lines = F.filter(F.split(F.col("value"), "\n"), lambda x: F.trim(x, F.lit(" \t\r")) != F.lit(""))
-    exploded = files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "body"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "body")
-
-
 def start_json_ingest(
     spark: SparkSession, landing: str, out: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
@@ -65,7 +50,7 @@ def start_json_ingest(
     file is loaded once across restarts. Batch outputs are keyed by batch id.
     """
     files = spark.readStream.format("text").option("wholetext", "true").load(landing)
-    feed = landed_lines(files.select("value", "_metadata"))
+    feed = json_feed.file_lines(files.select("value", "_metadata"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded, rejected = json_feed.load_lines(batch)

@@ -59,6 +59,17 @@ def test_array_documents(spark, scratch):
     assert [r.reason for r in rejected.collect()] == ["bad_value"]
 
 
+def test_json_lines_files_keep_file_and_line(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # Made-up feed file: one good line, a blank line, a truncated line.
+    with open(os.path.join(folder, "feed.json"), "w") as f:
+        f.write('{"id": 1, "salary": "5"}\n\n{"id": 2, "first_name": "Cu\n')
+    loaded, rejected = json_feed.load_json(spark, folder)
+    assert [(r.id, r.salary) for r in loaded.collect()] == [(1, 5.0)]
+    assert [(r.file_name, r.line_no, r.reason) for r in rejected.collect()] == [("feed.json", 2, "malformed")]
+
+
 def test_replace_table_guards(spark, scratch):
     source = os.path.join(scratch, "source")
     employees_frame(spark).write.parquet(source)
