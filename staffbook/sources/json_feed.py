@@ -10,12 +10,13 @@ column expressions, and records that fail are set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffbook.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER
 from staffbook.schema import EMPLOYEE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
+from staffbook.workspace import materialize
 
 CORRUPT = "_corrupt_record"
 MALFORMED = "malformed"
@@ -105,32 +106,57 @@ def load_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole files (``value``, ``_metadata``) as a feed: file_name, line_no, body.
+def file_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of text files: ``file_name``, ``line_no``, ``body``.
 
-    A JSON Lines file cannot hold a newline inside a line, so blank lines
-    carry no record and are not numbered. The file name is a
-    ``file_name=<name>`` folder when the files are laid out that way, else the
-    file's own name.
+    ``lines`` is a line-per-row text read (``value`` and ``_metadata``), so
+    large files are read in parallel splits. Each non-blank line is tagged
+    with its split, its task and its index in that task; the lines of one
+    split are contiguous in one task, so a small table of per-split counts,
+    summed over the earlier splits of the same file, turns the index into the
+    line number. The tags are written once so both passes agree. A JSON Lines
+    file cannot hold a newline inside a line, so blank lines carry no record
+    and are not numbered. The file name is a ``file_name=<name>`` folder when
+    the files are laid out that way, else the file's own name.
     """
     path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
-    name = F.when(folder != F.lit(""), F.url_decode(folder)).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
-    lines = F.filter(F.split(F.col("value"), "\n"), lambda x: F.trim(x, F.lit(" \t\r")) != F.lit(""))
-    exploded = files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "body"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "body")
+    tagged = (
+        lines.where(F.trim(F.col("value"), F.lit(" \t\r")) != F.lit(""))
+        .select(
+            path.alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("body"),
+        )
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    tagged = materialize(tagged, "file_lines")
+    splits = tagged.groupBy("_path", "_block", "_part").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = tagged.join(splits, ["_path", "_block", "_part"], "inner")
+    folder = F.regexp_extract(F.col("_path"), r"file_name=([^/]+)/[^/]*$", 1)
+    name = F.when(folder != F.lit(""), F.url_decode(folder)).otherwise(
+        F.regexp_extract(F.col("_path"), r"([^/]+)$", 1)
+    )
+    return numbered.select(
+        name.alias("file_name"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
+        "body",
+    )
 
 
 def load_json(spark: SparkSession, path: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load JSON files: JSON Lines by default, or one array document per file.
 
-    Each file is read whole (one task per file, many in parallel) so that a
-    rejected line keeps its file and line number.
+    JSON Lines files are read in parallel splits and every rejected line keeps
+    its file name and line number; an array document is read whole.
     """
     if multi_line:
         return load_array_documents(spark, path)
-    files = spark.read.text(path, wholetext=True).select("value", "_metadata")
-    return load_lines(file_lines(files))
+    return load_lines(file_lines(spark.read.text(path).select("value", "_metadata")))
 
 
 # The fields of one array element, as text.

@@ -45,15 +45,15 @@ def start_json_ingest(
 ) -> StreamingQuery:
     """Load JSON Lines files as they land: append loadable rows, quarantine the rest.
 
-    Each file is read whole (one row per file) so its line numbers are known;
-    the file source records every file it has taken in the checkpoint, so a
-    file is loaded once across restarts. Batch outputs are keyed by batch id.
+    Files are read line by line in parallel splits and each batch numbers its
+    lines within their files; the file source records every file it has taken
+    in the checkpoint, so a file is loaded once across restarts. Batch outputs
+    are keyed by batch id.
     """
-    files = spark.readStream.format("text").option("wholetext", "true").load(landing)
-    feed = json_feed.file_lines(files.select("value", "_metadata"))
+    feed = spark.readStream.format("text").load(landing).select("value", "_metadata")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded, rejected = json_feed.load_lines(batch)
+        loaded, rejected = json_feed.load_lines(json_feed.file_lines(batch))
         loaded.write.mode("overwrite").parquet(f"{out}/employees/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
 

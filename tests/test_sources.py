@@ -70,6 +70,27 @@ def test_json_lines_files_keep_file_and_line(spark, scratch):
     assert [(r.file_name, r.line_no, r.reason) for r in rejected.collect()] == [("feed.json", 2, "malformed")]
 
 
+def test_line_numbers_across_many_splits(spark, scratch):
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    # Made-up lines; every fifth id is not a number, so it is quarantined.
+    bodies = [f'{{"id": {"x" if i % 5 == 0 else i}, "first_name": "n{i}"}}' for i in range(1, 401)]
+    with open(os.path.join(folder, "big.json"), "w") as f:
+        f.write("\n".join(bodies) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        lines = spark.read.text(folder).select("value", "_metadata")
+        assert lines.rdd.getNumPartitions() > 5
+        numbered = json_feed.file_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.line_no, r.body) for r in numbered) == list(enumerate(bodies, start=1))
+    loaded, rejected = json_feed.load_json(spark, folder)
+    assert sorted(r.line_no for r in rejected.collect()) == list(range(5, 401, 5))
+    assert loaded.count() == 320
+
+
 def test_replace_table_guards(spark, scratch):
     source = os.path.join(scratch, "source")
     employees_frame(spark).write.parquet(source)
