@@ -19,23 +19,42 @@ LOOKUP_SCHEMA = T.StructType(
 )
 
 
+# Largest batch of requests broadcast to the tasks scanning the employee
+# table; a larger batch is joined by shuffling both sides on id.
+BROADCAST_REQUESTS = 1_000_000
+
+
 def start_lookup_answers(
-    spark: SparkSession, employees: DataFrame, landing: str, out: str, checkpoint: str, trigger_once: bool = True
+    spark: SparkSession,
+    employees: DataFrame,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Answer lookup requests landing as Parquet files against a fixed employee table.
 
-    A stream-static equi-join on id; the Parquet file sink commits each batch
-    in the checkpoint's log, so every request is answered exactly once across
-    restarts.
+    Each micro-batch is counted first: a batch of at most
+    ``BROADCAST_REQUESTS`` requests is broadcast, so the employee table is
+    scanned in place and never shuffled; a larger one falls back to a shuffled
+    equi-join on id. Answers are written under ``out/batch=<id>``, replaced
+    whole if a batch is replayed, and progress is kept in the checkpoint, so
+    every request is answered exactly once across restarts.
     """
-    requests = spark.readStream.schema(LOOKUP_SCHEMA).parquet(landing)
-    writer = (
-        lookup_requests(employees, requests)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    reader = spark.readStream.schema(LOOKUP_SCHEMA)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    requests = reader.parquet(landing)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        asked = batch.select("request_id", "employee_id")
+        if asked.count() <= BROADCAST_REQUESTS:
+            asked = F.broadcast(asked)
+        answers = lookup_requests(employees, asked)
+        answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

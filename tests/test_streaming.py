@@ -84,7 +84,7 @@ def test_lookup_stream_answers_each_request_once(spark, scratch):
         feeds.start_lookup_answers(spark, employees, landing, out, ckpt).awaitTermination()
         feeds.start_lookup_answers(spark, employees, landing, out, ckpt).awaitTermination()
     expected = browse.lookup_requests(employees, spark.createDataFrame(asked, schema))
-    assert bag(spark.read.parquet(out)) == bag(expected)
+    assert bag(spark.read.parquet(out).drop("batch")) == bag(expected)
 
 
 def test_json_ingest_loads_each_file_once(spark, scratch):
