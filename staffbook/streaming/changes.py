@@ -30,6 +30,9 @@ from staffbook.streaming.versions import VersionLog
 
 # Exact running sums of salary for the live averages.
 SALARY_SUM = T.DecimalType(38, 10)
+# Largest set of changed ids in one batch that is broadcast to the tasks
+# scanning the employee table; more ids are joined by shuffling on id.
+BROADCAST_IDS = 1_000_000
 
 
 def read_change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -140,6 +143,8 @@ def start_maintained_table(
                 tables["table"] = patched(employees, new_net)
         if with_reports:
             touched = batch_net.select("id")
+            if touched.count() <= BROADCAST_IDS:
+                touched = F.broadcast(touched)
             before = employees.join(touched, "id", "left_semi")
             old_rows = before if old_net is None else patched(before, old_net)
             new_rows = patched(before, new_net)
