@@ -57,9 +57,8 @@ def listing_order(sort_by: str) -> list[Column]:
     """Ascending by the column, then id, then the other columns in table order."""
     check_sort_by(sort_by)
     rest = [c for c in EMPLOYEE_COLUMNS if c not in (sort_by, "id")]
-    return [F.col(c).asc() for c in (sort_by, "id", *rest)] if sort_by != "id" else [
-        F.col(c).asc() for c in ("id", *rest)
-    ]
+    keys = ["id", *rest] if sort_by == "id" else [sort_by, "id", *rest]
+    return [F.col(c).asc() for c in keys]
 
 
 def _positive_int(value: object, name: str) -> int:
@@ -78,7 +77,7 @@ def paginate(
     A page past the end is empty. Shallow pages are one top-k sort; deeper
     ones are cut from the parallel numbering of all rows.
     """
-    columns = [c for c in rows.columns]
+    columns = list(rows.columns)
     if page_size is None:
         return number_in_order(rows, order).select("position", *columns)
     size = _positive_int(page_size, "page_size")
