@@ -11,8 +11,8 @@ per column the (seq, value) of the latest valid update, plus a delete flag).
 Merging a batch into the patch is a max per id and column, which is
 associative, commutative and idempotent: arrival order, late rows and
 redelivered copies cannot change the result. Each batch commits a new version
-(patch and table) and then a manifest naming it; readers always see the last
-complete version.
+(the patch, and the whole table every ``compact_every`` batches) and then a
+manifest naming it; readers always see the last complete version.
 """
 
 from __future__ import annotations
