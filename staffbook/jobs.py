@@ -144,16 +144,9 @@ def serve_list_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_sorted_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered listing written once, in folders of 1000 pages sorted by position."""
+    """The numbered listing written once, in folders of pages sorted by position."""
     out = new_run_dir(spark, "export_sorted_listing")
-    numbered = browse.export_sorted_listing(read_employees(spark, folder), EXPORT_SORT_BY, EXPORT_PAGE_SIZE)
-    (
-        numbered.withColumn("page_block", F.floor((F.col("page") - 1) / F.lit(1000)))
-        .sortWithinPartitions("position")
-        .write.partitionBy("page_block")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).drop("page_block")
+    return browse.write_sorted_listing(read_employees(spark, folder), EXPORT_SORT_BY, EXPORT_PAGE_SIZE, out)
 
 
 def export_employees_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffbook.plans.numbering import number_in_order
@@ -149,6 +149,38 @@ def export_sorted_listing(df: DataFrame, sort_by: str, page_size: int) -> DataFr
     )
 
 
+# Pages per folder of a written listing.
+PAGES_PER_FOLDER = 1000
+
+
+def write_sorted_listing(df: DataFrame, sort_by: str, page_size: int, folder: str) -> DataFrame:
+    """Write the numbered listing once, in folders of pages, and return it read back.
+
+    Rows go to ``page_block=<n>`` folders of ``PAGES_PER_FOLDER`` pages,
+    sorted by position inside each file, so a page is served by reading one
+    folder and skipping row groups by their position statistics.
+    """
+    numbered = export_sorted_listing(df, sort_by, page_size)
+    (
+        numbered.withColumn("page_block", F.floor((F.col("page") - 1) / F.lit(PAGES_PER_FOLDER)))
+        .sortWithinPartitions("position")
+        .write.partitionBy("page_block")
+        .parquet(folder)
+    )
+    return df.sparkSession.read.parquet(folder).drop("page_block")
+
+
+def read_listing_page(spark: SparkSession, folder: str, page: int) -> DataFrame:
+    """One page of a listing written by ``write_sorted_listing``, in order, without re-sorting."""
+    number = _positive_int(page, "page")
+    block = (number - 1) // PAGES_PER_FOLDER
+    return (
+        spark.read.parquet(folder)
+        .where((F.col("page_block") == F.lit(block)) & (F.col("page") == F.lit(number)))
+        .drop("page_block")
+    )
+
+
 FILL_EMPLOYEE_NULLS_SQL = """
 SELECT id,
        coalesce(first_name, 'None') AS first_name, coalesce(last_name, 'None') AS last_name,

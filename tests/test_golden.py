@@ -177,3 +177,14 @@ def test_batch_lookup_and_sort(spark):
     ids = spark.createDataFrame([(9,), (9,), (42,), (2,)], "id long")
     assert sorted(r.id for r in browse.lookup_batch(df, ids).collect()) == [2, 9, 9]
     assert [r.id for r in browse.sort_by_column(df, "salary").collect()][:3] == [3, 8, 7]
+
+
+def test_written_listing_serves_pages(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "listing")
+    written = browse.write_sorted_listing(employees_frame(spark), "salary", 4, folder)
+    assert written.count() == 10
+    page2 = browse.read_listing_page(spark, folder, 2).orderBy("position").collect()
+    assert [(r.page, r.position, r.id) for r in page2] == [(2, 5, 9), (2, 6, 2), (2, 7, 5), (2, 8, 9)]
+    assert browse.read_listing_page(spark, folder, 4).count() == 0
