@@ -110,11 +110,12 @@ def start_maintained_table(
     updated by the difference between the affected ids' old and new rows;
     ``keep_table=False`` keeps only the patch and the reports.
 
-    The starting table is copied once into ``root/versions``. Each batch then
-    writes only the merged patch, whose size follows the number of changed
-    ids, not the table's; the full table is written every ``compact_every``
-    batches. Between those, ``read_maintained`` applies the patch to the
-    stored start on read, so the table is always readable.
+    Each batch writes the merged patch, whose size follows the number of
+    changed ids, not the table's; the full table is written every
+    ``compact_every`` batches. With ``compact_every > 1`` the starting table
+    is copied once into ``root/versions`` and, between compactions,
+    ``read_maintained`` applies the patch to it on read, so the table is
+    always readable.
     """
     if compact_every < 1:
         raise ValueError("compact_every must be a positive integer")
@@ -138,7 +139,9 @@ def start_maintained_table(
         tables: dict[str, DataFrame | str] = {"net": net}
         new_net = spark.read.parquet(log.stage(batch_id, "net", net))
         if keep_table:
-            tables["base"] = current["base"] if current and "base" in current else employees
+            if compact_every > 1:
+                # Readers between compactions apply the patch to this stored start.
+                tables["base"] = current["base"] if current and "base" in current else employees
             if (batch_id + 1) % compact_every == 0:
                 tables["table"] = patched(employees, new_net)
         if with_reports:
