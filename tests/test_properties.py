@@ -17,6 +17,7 @@ from staffbook.sources import json_feed, sinks
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
+# Made-up values for generated rows, with quotes, accents, blanks and case variants.
 texts = st.one_of(st.none(), st.sampled_from(["", " ", "A", "a", "None", "O'Neil", "Émile", "de Vries", "B "]))
 numbers = st.one_of(st.none(), st.sampled_from([0.0, 1.5, -2.0, 50000.25, 1e7]))
 employee = st.tuples(
