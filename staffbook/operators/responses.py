@@ -29,13 +29,13 @@ ENDPOINTS = (
 
 
 def _entries(key: Column, value: Column, where: Column | None = None) -> tuple[Column, Column]:
-    """A map of key to value over the selected rows, and a flag for a real key 'null'."""
+    """A map of key to value over the selected rows, in key order, and a flag for a real key 'null'."""
     entry = F.struct(F.coalesce(key.cast("string"), F.lit(NULL_KEY)), value)
     clash = key.cast("string") == F.lit(NULL_KEY)
     if where is not None:
         entry = F.when(where, entry)
         clash = where & clash
-    return F.map_from_entries(F.collect_list(entry)), F.max(clash.cast("int"))
+    return F.map_from_entries(F.array_sort(F.collect_list(entry))), F.max(clash.cast("int"))
 
 
 def _guard(clashes: list[str], payload: Column) -> Column:
