@@ -56,7 +56,7 @@ def keyed_map_json(results: DataFrame, key: str, value: str) -> DataFrame:
 
 def records_list_json(results: DataFrame, member: str, columns: list[str]) -> DataFrame:
     """One row: ``response``, ``{member: [ {col: value, ...}, ... ]}`` with nulls kept."""
-    return results.agg(F.collect_list(F.struct(*columns)).alias(member)).select(
+    return results.agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(member)).select(
         F.to_json(F.struct(member), {"ignoreNullFields": "false"}).alias("response")
     )
 
