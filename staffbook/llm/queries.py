@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, near_duplicates
+from staffbook.llm import decontaminate, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold exact or edited passages of the benchmark, and where."""
     return decontaminate.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
