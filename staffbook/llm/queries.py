@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, near_duplicates, toxicity
+from staffbook.llm import decontaminate, mixing, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix takes, so that sources meet their targets."""
+    return mixing.mix_report(_table(spark, folder, "documents"))
