@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, toxicity
+from staffbook.llm import decontaminate, mixing, near_duplicates, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, so that sources meet their targets."""
     return mixing.mix_report(_table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt into shards of bounded size, each shard in one place."""
+    return sharding.gather_shards(sharding.assign_shards(_table(spark, folder, "documents")))
