@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, sharding, toxicity
+from staffbook.llm import decontaminate, mixing, near_duplicates, secret_scan, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents dealt into shards of bounded size, each shard in one place."""
     return sharding.gather_shards(sharding.assign_shards(_table(spark, folder, "documents")))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in the documents, with their places."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
