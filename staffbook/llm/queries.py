@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, secret_scan, sharding, toxicity
+from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in the documents, with their places."""
     return secret_scan.secret_report(_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is well written text."""
+    return quality.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
