@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity
+from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is well written text."""
     return quality.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The web pages after a round trip through WARC archives."""
+    return warc.archive_report(_table(spark, folder, "pages"))
