@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity, warc
+from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The web pages after a round trip through WARC archives."""
     return warc.archive_report(_table(spark, folder, "pages"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings most similar to every fiftieth one."""
+    return vector_search.nearest_embeddings(_table(spark, folder, "embeddings"))
