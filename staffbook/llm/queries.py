@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffbook.llm import decontaminate, mixing, near_duplicates, quality, secret_scan, sharding, toxicity, vector_search, warc
+from staffbook.llm import (
+    decontaminate,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    toxicity,
+    vector_search,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +65,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The embeddings most similar to every fiftieth one."""
     return vector_search.nearest_embeddings(_table(spark, folder, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in the documents, with their places."""
+    return personal_data.personal_data_report(_table(spark, folder, "documents"))
