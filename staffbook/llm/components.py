@@ -1,9 +1,10 @@
 """Connected components of a large graph, without gathering it anywhere.
 
-Alternates two steps over the edge table (large-star and small-star): each
-step links a node's neighbours to the smallest node among them, until every
-component is a star around its smallest node. A node's smallest neighbour is a
-partial aggregate, so a node with very many neighbours costs one row per task.
+Every node takes the smallest node among itself and its neighbours as its
+label, and the graph shrinks to the links that remain between different labels.
+This repeats until no link is left; a star shrinks away in one step. A node's
+smallest neighbour is a partial aggregate, so a node with very many neighbours
+costs one row per task.
 """
 
 from __future__ import annotations
@@ -14,30 +15,33 @@ from pyspark.sql import functions as F
 from staffbook.workspace import materialize
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-    return tuple(row)
+def relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its label, if it has one."""
+    named = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+    new = F.coalesce("_label", column)
+    return table.join(named, F.col(column) == F.col("_node"), "left").withColumn(column, new).drop("_node", "_label")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Map every linked node but the smallest of its component to that smallest node.
+def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Label the nodes so that two have equal labels exactly if links connect them.
 
-    ``links`` has two long columns ``a`` and ``b``. Returns ``node`` and
-    ``component``; a node without a row here is its own component. Self links
-    and repeated links change nothing; no links give an empty table.
+    ``links`` has two long columns ``a`` and ``b``. ``known`` holds the labels
+    from earlier links, to which these are added. Returns ``node`` and
+    ``label``; a node without a row is its own label. Self links and repeated
+    links change nothing; no links give an empty table.
     """
-    edges = materialize(
-        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(),
-        "components",
-    )
-    before, now = None, _fingerprint(edges)
-    while now != before:
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        rest = large.join(lowest, "u").where("v <> m").select("u", F.col("m").alias("v"))
-        edges = materialize(small.unionAll(rest).distinct(), "components")
-        before, now = now, _fingerprint(edges)
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    if known is not None:
+        links = relabel(relabel(links, "a", known), "b", known)
+    links = materialize(links.where("a <> b").distinct(), "components")
+    labels = known
+    while not links.isEmpty():
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("label"))
+        lowest = materialize(lowest, "components")
+        links = materialize(relabel(relabel(links, "a", lowest), "b", lowest).where("a <> b").distinct(), "components")
+        if labels is None:
+            labels = lowest
+        else:
+            new = lowest.join(labels.select("node"), "node", "left_anti")
+            labels = materialize(relabel(labels, "label", lowest).unionByName(new), "components")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")) if labels is None else labels

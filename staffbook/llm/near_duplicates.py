@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffbook.llm.components import connected_components
+from staffbook.llm.components import connected_components, relabel
 from staffbook.workspace import materialize
 
 BINS = 320
@@ -135,24 +135,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Members paired with the centre of their bucket, where both lie in different components.
+    """Members paired with a centre of their bucket, where both lie in different components.
 
     In the first turn all buckets order their nodes alike, so that a group of
-    near copies agrees on one centre; later turns order them anew in each bucket.
+    near copies agrees on one centre; later turns draw two centres anew in each bucket.
     """
-    salt = F.lit(0).cast("long") if turn == 0 else F.xxhash64("key", F.lit(turn))
-    centres = (
-        members.groupBy("key")
-        .agg(F.min(F.col("node").bitwiseXOR(salt)).alias("low"), F.min("part").alias("p"), F.max("part").alias("q"))
-        .where("p <> q")
-        .select("key", F.col("low").bitwiseXOR(salt).alias("a"))
-    )
-    pairs = members.join(centres, "key").select("a", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb")).distinct()
+    salts = [F.lit(0).cast("long")] if turn == 0 else [F.xxhash64("key", F.lit(turn), F.lit(i)) for i in range(2)]
+    drawn = [F.min(F.col("node").bitwiseXOR(s)).bitwiseXOR(F.first(s)) if turn else F.min("node") for s in salts]
+    centres = members.groupBy("key").agg(F.array(*drawn).alias("centres"))
+    pairs = members.join(centres, "key").select(F.explode("centres").alias("a"), F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb")).where("a <> b").distinct()
     known = members.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa")).distinct()
     alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     return pairs.join(known, "a").where(alike & (F.col("pa") != F.col("pb"))).select("a", "b")
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The entries of buckets that hold more than one component."""
+    mixed = members.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
+    return members.join(mixed, "key", "left_semi")
+
+
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, width: int = 5) -> DataFrame:
     """Group documents whose word shingles overlap by at least ``percent`` of their union.
 
@@ -176,24 +178,20 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     entries = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
-    members = materialize(entries.join(shared, "key"), "near-duplicates")
+    members = materialize(entries.join(shared, "key").withColumn("part", F.col("node")), "near-duplicates")
     sets = materialize(_sets(_owners_texts(docs, nodes, members), width), "near-duplicates")
 
-    links, parts, found = None, None, 1
-    turn = 0
+    parts, found, turn = None, 1, 0
     while found or turn < 2:
-        placed = members.withColumn("part", F.col("node")) if parts is None else _placed(members, parts)
-        new = materialize(_confirmed(_candidates(placed, turn, percent), sets, percent), "near-duplicates")
-        found = new.count()
+        if parts is not None:
+            members = materialize(_mixed_buckets(_placed(members, parts)), "near-duplicates")
+        links = materialize(_confirmed(_candidates(members, turn, percent), sets, percent), "near-duplicates")
+        found, turn = links.count(), turn + 1
         if found:
-            links = new if links is None else links.unionAll(new)
-            parts = connected_components(links)
-        turn += 1
-    if parts is None:
-        labelled = prints.join(nodes.select("node", F.col("low").alias("component_id")), "node", "left")
-    else:
-        low = _placed(nodes, parts).groupBy("part").agg(F.min("low").alias("component_id"))
-        labelled = prints.join(_placed(nodes.select("node"), parts), "node", "left").join(low, "part", "left")
+            parts = connected_components(links, parts)
+    placed = nodes.select("node", "low", F.col("node").alias("part")) if parts is None else _placed(nodes.select("node", "low"), parts)
+    lowest = placed.groupBy("part").agg(F.min("low").alias("component_id"))
+    labelled = prints.join(placed.select("node", "part").join(lowest, "part"), "node", "left")
     component = F.coalesce("component_id", "id")
     return labelled.select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
@@ -201,8 +199,8 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _placed(nodes: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add ``part``: the component of each node."""
-    return nodes.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    """Set ``part``: the component of each node."""
+    return relabel(nodes.withColumn("part", F.col("node")), "part", parts)
 
 
 def _owners_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
