@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from staffbook.schema import TEXT_COLUMNS
 
 # A whole number written with plain digits and an optional leading minus.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A positive whole number in plain digits (listing parameters).
-PLAIN_DIGITS = r"^[0-9]+$"
+POSITIVE_DIGITS = r"^0*[1-9][0-9]*\z"
 
 
 def is_blank(name: str) -> Column:

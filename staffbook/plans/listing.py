@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffbook.functions.values import PLAIN_DIGITS
+from staffbook.functions.values import POSITIVE_DIGITS
 from staffbook.operators.browse import fill_nulls
 from staffbook.plans.numbering import number_in_order
 from staffbook.schema import EMPLOYEE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
@@ -28,15 +28,20 @@ BAD_PAGE_SIZE = "bad_page_size"
 BAD_PAGE = "bad_page"
 # Positions per bucket when matching pages to numbered rows.
 BUCKET = 4096
-_MAX_LONG_DIGITS = 18
+# More rows than any table holds; larger page sizes and numbers count as this.
+_BEYOND = 10**15
 
 RESULT_COLUMNS = ("request_id", "status", "position", *EMPLOYEE_COLUMNS)
 
 
 def _positive_digits(c: Column) -> Column:
-    return c.rlike(PLAIN_DIGITS) & (F.length(F.regexp_replace(c, "^0+", "")) <= _MAX_LONG_DIGITS) & (
-        c.try_cast("long") > 0
-    )
+    return c.rlike(POSITIVE_DIGITS)
+
+
+def _bounded(c: Column) -> Column:
+    """A number in plain digits, of any length, as a long no larger than ``_BEYOND``."""
+    long = F.length(F.regexp_replace(c, "^0+", "")) > 15
+    return F.when(long, F.lit(_BEYOND)).otherwise(c.try_cast("long"))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "request_id",
         sort_by.alias("l_sort"),
         industry.alias("l_industry"),
-        F.col("page_size").try_cast("long").alias("page_size"),
+        _bounded(F.col("page_size")).alias("page_size"),
         F.col("page"),
         status.alias("status"),
     )
@@ -157,7 +162,9 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     accepted = checked.where(F.col("status").isNull())
     refused = checked.where(F.col("status").isNotNull())
 
-    numeric_page = F.coalesce(F.col("page").try_cast("long"), F.lit(1))
+    # A page past the end of any table may as well be the first such page, so products stay small.
+    first_beyond = F.floor(F.lit(_BEYOND) / F.col("page_size")) + 2
+    numeric_page = F.least(F.coalesce(_bounded(F.col("page")), F.lit(1)), first_beyond)
     is_last = F.coalesce(F.col("page") == F.lit("last"), F.lit(False))
     # The last position a request needs; NULL when it needs the listing's end.
     need = F.when(F.col("page_size").isNotNull() & ~is_last, numeric_page * F.col("page_size"))

@@ -40,6 +40,8 @@ STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
+_NO_CORRUPT = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
+
 
 def strip_blanks(c: Column) -> Column:
     """Remove surrounding white space, newlines included."""
@@ -49,14 +51,16 @@ def strip_blanks(c: Column) -> Column:
 def single_object(text: Column) -> Column:
     """True when ``text`` (already stripped) is exactly one JSON object.
 
-    The text is parsed as the only element of an array, so trailing text or a
-    second object makes the parse fail or yields more than one element.
+    The text is parsed as the only element of an array, and as a field with
+    another one after it, so neither trailing text nor a second object passes.
     """
+    beside = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"e":true}')), "r string, e boolean", _NO_CORRUPT)
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
     return (
         text.startswith("{")
         & text.endswith("}")
         & F.coalesce(F.size(wrapped) == F.lit(1), F.lit(False))
+        & F.coalesce(beside["e"], F.lit(False))
     )
 
 
@@ -110,19 +114,17 @@ def file_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of text files: ``file_name``, ``line_no``, ``body``.
 
     ``lines`` is a line-per-row text read (``value`` and ``_metadata``), so
-    large files are read in parallel splits. Each non-blank line is tagged
+    large files are read in parallel splits. Each line is tagged
     with its split, its task and its index in that task; the lines of one
     split are contiguous in one task, so a small table of per-split counts,
     summed over the earlier splits of the same file, turns the index into the
-    line number. The tags are written once so both passes agree. A JSON Lines
-    file cannot hold a newline inside a line, so blank lines carry no record
-    and are not numbered. The file name is a ``file_name=<name>`` folder when
+    line number. The tags are written once so both passes agree. Blank lines
+    count too. The file name is a ``file_name=<name>`` folder when
     the files are laid out that way, else the file's own name.
     """
     path = F.col("_metadata.file_path")
     tagged = (
-        lines.where(F.trim(F.col("value"), F.lit(" \t\r")) != F.lit(""))
-        .select(
+        lines.select(
             path.alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("body"),
@@ -159,36 +161,27 @@ def load_json(spark: SparkSession, path: str, multi_line: bool = False) -> tuple
     return load_lines(file_lines(spark.read.text(path).select("value", "_metadata")))
 
 
-# The fields of one array element, as text.
-ELEMENT_SCHEMA = T.StructType([f for f in RAW_RECORD_SCHEMA.fields if f.name != CORRUPT])
-_ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
-
-
 def read_array_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of records, one row per element.
 
     A document cannot be split by line, so each file is read whole (one task
-    per file, many files in parallel) and parsed by ``from_json`` as an array
-    of text-field records. Rows carry ``raw`` (NULL for a document that is
-    not a valid array) and ``file_path``.
+    per file, many files in parallel). Rows carry ``body``, the element's text,
+    and ``file_path``. A file that is not a JSON array gives one row with its
+    whole text; an empty array gives none.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.from_json(F.col("value"), T.ArrayType(ELEMENT_SCHEMA), _ARRAY_OPTIONS).alias("records"),
-        F.col("_metadata.file_path").alias("file_path"),
+    elements = F.from_json(F.col("value"), T.ArrayType(T.StringType()), _NO_CORRUPT)
+    docs = spark.read.text(path, wholetext=True)
+    each = F.explode(F.coalesce(elements, F.array("value")))
+    return docs.select(each.alias("body"), F.col("_metadata.file_path").alias("file_path")).withColumn(
+        "body", F.coalesce("body", F.lit("null"))
     )
-    return docs.select(F.explode_outer("records").alias("raw"), "file_path")
 
 
 def load_array_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Typed employees from array documents, and the elements set aside."""
-    raw = read_array_documents(spark, path)
-    checked = raw.withColumn(
-        "reason", F.when(F.col("raw").isNull(), F.lit(MALFORMED)).otherwise(record_problem("raw"))
-    )
+    """Typed employees from array documents, and the elements set aside, each with its reason and text."""
+    checked = check_lines(read_array_documents(spark, path))
     loaded = checked.where(F.col("reason").isNull()).select(*typed_record("raw"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "file_path", "reason", F.to_json(F.col("raw")).alias("record")
-    )
+    rejected = checked.where(F.col("reason").isNotNull()).select("file_path", "reason", F.col("body").alias("record"))
     return loaded, rejected
 
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffbook.schema import EMPLOYEE_COLUMNS
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+def _full_path(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The path as its file system names it: scheme, host and absolute folder, spaces as spaces.
+
+    ``encoded`` paths are URIs, as Spark lists input files.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(hpath).toString().rstrip("/")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,9 +48,9 @@ def replace_table(
     spark = df.sparkSession
     if format == "jdbc":
         return _replace_jdbc(df, target, overwrite, **options)
-    dest = _norm(target)
+    dest = _full_path(spark, target)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = _full_path(spark, f, encoded=True)
         if src == dest or src.startswith(dest + "/"):
             raise ValueError(f"target {target} holds input file {f}; write to another target")
     if not overwrite and _path_exists(spark, target):
@@ -58,10 +63,14 @@ def replace_table(
 
 
 def _replace_jdbc(df: DataFrame, table: str, overwrite: bool, **options: str) -> DataFrame:
-    """Replace a database table; the database refuses to create one that exists."""
-    for f in df.inputFiles():
-        if f.rstrip("/").endswith("/" + table):
-            raise ValueError(f"table {table} is read by this frame; write to another table")
+    """Replace a database table; the database refuses to create one that exists.
+
+    Refuses a frame that reads a table of that name, in whichever database.
+    """
+    plan = df._jdf.queryExecution().analyzed().toString()
+    name = re.escape(table.split(".")[-1].strip('"`'))
+    if re.search(rf"(?i)JDBCRelation\(.*\b{name}\b", plan):
+        raise ValueError(f"table {table} is read by this frame; write to another table")
     mode = "overwrite" if overwrite else "errorifexists"
     df.write.format("jdbc").mode(mode).options(dbtable=table, **options).save()
     return df.sparkSession.read.format("jdbc").options(dbtable=table, **options).load()

@@ -188,3 +188,25 @@ def test_written_listing_serves_pages(spark, scratch):
     page2 = browse.read_listing_page(spark, folder, 2).orderBy("position").collect()
     assert [(r.page, r.position, r.id) for r in page2] == [(2, 5, 9), (2, 6, 2), (2, 7, 5), (2, 8, 9)]
     assert browse.read_listing_page(spark, folder, 4).count() == 0
+
+
+def test_conform_rejects_a_fractional_id(spark):
+    from staffbook.schema import conform
+
+    rows = spark.createDataFrame([(3.5, "Ada"), (4.0, "Bo"), (None, "Cy")], "id double, first_name string")
+    valid, rejected = conform(rows)
+    assert [r.id for r in valid.collect()] == [4]
+    assert sorted((r.first_name, r.reason) for r in rejected.collect()) == [("Ada", "bad_value"), ("Cy", "missing_id")]
+
+
+def test_listing_requests_take_numbers_of_any_length(spark):
+    from staffbook.plans.listing import serve_list_requests
+
+    nines, long = "9" * 18, "1" + "0" * 39
+    asked = [(1, "2", "1"), (2, nines, "1"), (3, "1000", nines), (4, long, None), (5, "2", long), (6, "2\n", "1"), (7, "0" * 30, "1"), (8, long, long)]
+    requests = spark.createDataFrame([(i, "id", None, size, page) for i, size, page in asked], "request_id long, sort_by string, industry string, page_size string, page string")
+    got = {}
+    for r in serve_list_requests(employees_frame(spark), requests).collect():
+        got.setdefault(r.request_id, []).append(r.status)
+    n = employees_frame(spark).count()
+    assert got == {1: ["ok"] * 2, 2: ["ok"] * n, 3: ["empty"], 4: ["ok"] * n, 5: ["empty"], 6: ["bad_page_size"], 7: ["bad_page_size"], 8: ["empty"]}

@@ -28,6 +28,8 @@ FEED = [
     ("a.json", 12, '{"id": 12, "years_of_experience": "ten"}'),
     ("a.json", 13, '{"id": "12ab"}'),
     ("a.json", 14, '{"id": ""}'),
+    ("a.json", 15, '{"id": 1}],[{"id": 2}'),
+    ("a.json", 16, '{"id": "12\\n"}'),
     ("b.json", 1, '{"id": -5, "gender": " Male ", "salary": 0}'),
 ]
 
@@ -46,6 +48,7 @@ def test_feed_lines_loaded_or_quarantined(spark):
         ("a.json", 7): "missing_id", ("a.json", 8): "missing_id", ("a.json", 9): "malformed",
         ("a.json", 10): "malformed", ("a.json", 11): "malformed", ("a.json", 12): "bad_value",
         ("a.json", 13): "bad_value", ("a.json", 14): "bad_value",
+        ("a.json", 15): "malformed", ("a.json", 16): "bad_value",
     }
 
 
@@ -59,6 +62,20 @@ def test_array_documents(spark, scratch):
     assert [r.reason for r in rejected.collect()] == ["bad_value"]
 
 
+def test_bad_array_elements_are_set_aside_alone(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    # Made-up documents: one with elements that are no records, an empty one, and one that is no array.
+    for name, text in (("a", '[{"id":1},5,null,{"id":2}]'), ("b", "[]"), ("c", '[{"id":3}')):
+        with open(os.path.join(folder, f"{name}.json"), "w") as f:
+            f.write(text)
+    loaded, rejected = json_feed.load_array_documents(spark, folder)
+    assert sorted(r.id for r in loaded.collect()) == [1, 2]
+    assert sorted((r.reason, r.record) for r in rejected.collect()) == [
+        ("malformed", "5"), ("malformed", '[{"id":3}'), ("malformed", "null"),
+    ]
+
+
 def test_json_lines_files_keep_file_and_line(spark, scratch):
     folder = os.path.join(scratch, "lines")
     os.makedirs(folder)
@@ -67,7 +84,10 @@ def test_json_lines_files_keep_file_and_line(spark, scratch):
         f.write('{"id": 1, "salary": "5"}\n\n{"id": 2, "first_name": "Cu\n')
     loaded, rejected = json_feed.load_json(spark, folder)
     assert [(r.id, r.salary) for r in loaded.collect()] == [(1, 5.0)]
-    assert [(r.file_name, r.line_no, r.reason) for r in rejected.collect()] == [("feed.json", 2, "malformed")]
+    assert sorted((r.file_name, r.line_no, r.reason, r.body) for r in rejected.collect()) == [
+        ("feed.json", 2, "malformed", ""),
+        ("feed.json", 3, "malformed", '{"id": 2, "first_name": "Cu'),
+    ]
 
 
 def test_line_numbers_across_many_splits(spark, scratch):
@@ -109,6 +129,27 @@ def test_replace_table_guards(spark, scratch):
     assert spark.read.parquet(source).count() == len(GOLDEN_EMPLOYEES)
 
 
+def test_replace_table_sees_through_other_spellings_of_the_source(spark, scratch):
+    source = os.path.join(scratch, "the source")
+    employees_frame(spark).write.parquet(source)
+    df = spark.read.parquet(source)
+    spellings = [f"file://{source}", f"{scratch}/x/../the source", os.path.relpath(source), f"{os.path.relpath(scratch)}/", f"file:{scratch}"]
+    for target in spellings:
+        with pytest.raises(ValueError, match="holds input file"):
+            sinks.replace_table(df, target, overwrite=True)
+    assert spark.read.parquet(source).count() == len(GOLDEN_EMPLOYEES)
+
+
+def test_replacing_a_database_table_by_itself_is_refused(spark):
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    jdbc.write_jdbc(employees_frame(spark), url, "EMPLOYEES", driver=driver)
+    df = jdbc.scan_jdbc(spark, url, "EMPLOYEES", num_partitions=2, driver=driver)
+    with pytest.raises(ValueError, match="is read by this frame"):
+        sinks.replace_table(df, "EMPLOYEES", overwrite=True, format="jdbc", url=url, driver=driver)
+    assert df.count() == len(GOLDEN_EMPLOYEES)
+
+
 def test_jdbc_round_trip_in_id_ranges(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
