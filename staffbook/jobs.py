@@ -133,6 +133,10 @@ def lookup_employees(spark: SparkSession, folder: str) -> DataFrame:
     return browse.lookup_requests(read_employees(spark, folder), read_table(spark, folder, "lookup_requests"))
 
 
+def lookup_requests_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.lookups_by_day(read_employees(spark, folder), read_table(spark, folder, "lookup_requests"))
+
+
 def lookup_employees_json(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.lookup_responses_json(
         read_employees(spark, folder), read_table(spark, folder, "lookup_requests")

@@ -1,62 +1,32 @@
 """Heavy hitters in one bounded-memory pass: the largest industries, estimated.
 
-Each partition runs a Misra-Gries summary with ``m = ceil(1/e)`` counters
-over Arrow batches (batch counts come from vectorised ``value_counts``).
-A summary under-counts any key by at most ``n_p / (m + 1)`` for a partition of
-``n_p`` rows, so the counters summed over partitions under-count by at most
-``e * N``. Memory per task is O(m) whatever the data size, and only the
-summaries (at most ``m`` rows per partition) are shuffled.
+Spark's frequent-items sketch keeps a bounded number of counters in each task
+and merges them; only the sketches are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffbook.operators.reports import rank_groups
 
-_SUMMARY_SCHEMA = "is_null boolean, industry string, estimate long"
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[object, int] = {}
-        for batch in batches:
-            keys = batch["industry"].astype(object).where(batch["industry"].notna(), None)
-            for key, n in keys.value_counts(dropna=False).items():
-                key = None if (key is None or (isinstance(key, float) and math.isnan(key))) else key
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter
-                # and keep the positive ones: at most `capacity` survive.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame(
-            {
-                "is_null": pd.Series([k is None for k in counters], dtype=bool),
-                "industry": pd.Series(list(counters), dtype=object),
-                "estimate": pd.Series(list(counters.values()), dtype="int64"),
-            }
-        )
-
-    return summarise
+#: The most counters that the sketch accepts.
+_MOST_COUNTERS = 1_000_000
 
 
 def approx_top_industries(df: DataFrame, k: int = 10, error: float = 0.001) -> DataFrame:
     """``(rank, industry, headcount)``: the k largest industries, counts estimated.
 
-    Each estimate is at most ``error * N`` below the true count and never
-    above it, so any industry clearly inside (or outside) the top k by more
-    than ``2 * error * N`` is placed correctly.
+    Each estimate is within ``error * N`` of the true count, so any industry
+    clearly inside (or outside) the top k by more than ``2 * error * N`` is
+    placed correctly. NULL is an industry of its own.
     """
-    if not 0 < error < 1:
-        raise ValueError("error must be between 0 and 1")
-    capacity = math.ceil(1 / error)
-    summaries = df.select("industry").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_null", "industry").agg(F.sum("estimate").alias("headcount"))
-    merged = merged.select(F.when(~F.col("is_null"), F.col("industry")).alias("industry"), "headcount")
-    return rank_groups(merged, "industry", k)
+    if not 10 / _MOST_COUNTERS <= error < 1:
+        raise ValueError(f"error must be at least {10 / _MOST_COUNTERS} and below 1")
+    counters = max(k, math.ceil(10 / error))
+    top = df.agg(F.expr(f"approx_top_k(industry, {int(k)}, {counters})").alias("top")).select(F.inline("top"))
+    found = top.select(F.col("item").alias("industry"), F.col("count").alias("headcount"))
+    return rank_groups(found, "industry", k)

@@ -67,7 +67,7 @@ def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in EMPLOYEE_COLUMNS:
         term = raw[c].isNotNull() & typed[c].isNull()
         if c == "id":  # a cast to a whole number would drop a fraction
-            term = term | (raw[c].try_cast("double") != typed[c].cast("double"))
+            term = term | (raw[c].try_cast("decimal(38,10)") != typed[c].cast("decimal(38,10)"))
         bad = term if bad is None else bad | term
     reason = F.when(raw["id"].isNull(), F.lit("missing_id")).when(bad, F.lit("bad_value"))
     checked = df.select(*[typed[c].alias(c) for c in EMPLOYEE_COLUMNS], reason.alias("reason"))
