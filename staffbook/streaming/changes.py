@@ -6,33 +6,45 @@ idempotent writes, and progress lives in the streaming checkpoint, so a
 restart re-runs at most the last unfinished batch and re-running it writes
 the same output again.
 
-The maintained table is kept as its folded patch (one row per changed id:
-per column the (seq, value) of the latest valid update, plus a delete flag).
-Merging a batch into the patch is a max per id and column, which is
-associative, commutative and idempotent: arrival order, late rows and
-redelivered copies cannot change the result. Each batch commits a new version
-(the patch, and the whole table every ``compact_every`` batches) and then a
-manifest naming it; readers always see the last complete version.
+The maintained table is stored in buckets by a hash of the id. Next to each
+value stands the seq of the update that set it, so a late update with a lower
+seq never replaces a newer value, whatever the order of arrival. A batch only
+writes its own folded patch. Every ``merge_every`` batches the patches are
+merged into the buckets they touch, and those alone are written anew; until
+then readers apply the pending patches. A manifest names the current parts, so
+readers always see the last complete batch.
+
+For the live reports each bucket also keeps its totals by industry. They are
+counted anew from a bucket's rows, never adjusted by differences, so sums stay
+as exact as those of a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staffbook.operators import changes as ch
-from staffbook.schema import CHANGE_SCHEMA, EMPLOYEE_COLUMNS, VALUE_COLUMNS
-from staffbook.streaming.versions import VersionLog
+from staffbook.schema import CHANGE_SCHEMA, EMPLOYEE_TYPES, VALUE_COLUMNS
+from staffbook.streaming.versions import CommitLog
 
-# Exact running sums of salary for the live averages.
-SALARY_SUM = T.DecimalType(38, 10)
-# Largest set of changed ids in one batch that is broadcast to the tasks
-# scanning the employee table; more ids are joined by shuffling on id.
-BROADCAST_IDS = 1_000_000
+# Buckets of a new maintained table; aim for some hundred MB in each.
+BUCKETS = 64
+# The batch number under which the starting table is stored.
+_START = -1
+
+_LONG = T.LongType()
+_VALUES = [
+    T.StructField(c, T.StructType([T.StructField("seq", _LONG), T.StructField("v", EMPLOYEE_TYPES[c])]))
+    for c in VALUE_COLUMNS
+]
+_PLACE = [T.StructField("batch", _LONG), T.StructField("bucket", T.IntegerType())]
+_ROWS = T.StructType([T.StructField("id", _LONG), *_VALUES, *_PLACE])
+_PATCH = T.StructType([T.StructField("id", _LONG), *_VALUES, T.StructField("deleted", T.BooleanType())])
 
 
 def read_change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,10 +75,11 @@ def start_validation(
     labelled = validated_stream(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.select("seq", "op", "id", "status"), f"{out}/validated", batch_id)
-        rejected = batch.where(F.col("status") != F.lit(ch.OK)).select(
-            *ch.CHANGE_COLUMNS, F.col("status").alias("reason")
-        )
+        # The stateful batch is computed once; both outputs are cut from what it wrote.
+        _overwrite_batch(batch.select(*ch.CHANGE_COLUMNS, "status"), f"{out}/labelled", batch_id)
+        stored = batch.sparkSession.read.parquet(f"{out}/labelled/batch={batch_id}")
+        _overwrite_batch(stored.select("seq", "op", "id", "status"), f"{out}/validated", batch_id)
+        rejected = stored.where(F.col("status") != F.lit(ch.OK)).withColumnRenamed("status", "reason")
         _overwrite_batch(rejected, f"{out}/quarantine", batch_id)
 
     return _start(labelled, handle, checkpoint, trigger_once)
@@ -78,17 +91,45 @@ def _start(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def merge_net(previous: DataFrame | None, batch_net: DataFrame) -> DataFrame:
-    """Combine two folded patches: per id and column the later seq wins; deletes stick."""
-    both = batch_net if previous is None else previous.unionByName(batch_net)
-    return both.groupBy("id").agg(
-        *[F.max(c).alias(c) for c in VALUE_COLUMNS], F.max("deleted").alias("deleted")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def _merge_patches(patches: DataFrame) -> DataFrame:
+    """One patch per id: per column the later seq wins; deletes stick."""
+    return patches.groupBy("id").agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS], F.max("deleted").alias("deleted"))
+
+
+def _patched(rows: DataFrame, patches: DataFrame) -> DataFrame:
+    """Stored rows with patches applied; a deleted id loses its rows."""
+    new = _merge_patches(patches).select(
+        F.col("id").alias("_id"), "deleted", *[F.col(c).alias(f"_{c}") for c in VALUE_COLUMNS]
     )
+    joined = rows.join(new, F.col("id") == F.col("_id"), "left").where(~F.coalesce("deleted", F.lit(False)))
+    return joined.select("id", *[F.greatest(c, f"_{c}").alias(c) for c in VALUE_COLUMNS], "bucket")
+
+
+def _current_parts(parts: DataFrame, state: dict, buckets: list[int] | None = None) -> DataFrame:
+    """Of stored parts, those that make up the current version of (some) buckets."""
+    versions = F.lit(state["versions"])
+    current = F.element_at(versions, F.col("bucket") + 1) == F.col("batch")
+    return parts.where(current if buckets is None else current & F.col("bucket").isin(buckets)).drop("batch")
+
+
+def _current_rows(spark: SparkSession, root: str, state: dict, buckets: list[int] | None = None) -> DataFrame:
+    """The stored rows with all pending patches applied."""
+    rows = _current_parts(spark.read.schema(_ROWS).parquet(f"{root}/rows"), state, buckets)
+    if not state["patches"]:
+        return rows
+    return _patched(rows, spark.read.schema(_PATCH).parquet(*[f"{root}/patches/batch={b}" for b in state["patches"]]))
 
 
-def patched(employees: DataFrame, net: DataFrame) -> DataFrame:
-    """The employee table with a folded patch applied."""
-    return ch.patch_rows(employees, net, drop_deleted=True)
+def _store_buckets(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write rows by bucket, and the totals of each bucket by industry."""
+    path = f"{root}/rows/batch={batch_id}"
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    stored = rows.sparkSession.read.schema(_ROWS).parquet(path)
+    industry_totals(stored, "bucket").write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
 
 
 def start_maintained_table(
@@ -97,120 +138,88 @@ def start_maintained_table(
     root: str,
     checkpoint: str,
     trigger_once: bool = True,
-    with_reports: bool = False,
-    keep_table: bool = True,
-    compact_every: int = 1,
+    merge_every: int = 8,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep ``root`` holding the employee table with every streamed request applied.
 
-    Per batch: invalid requests go to ``root/quarantine`` (one copy per batch;
-    read it with ``distinct`` by seq), valid ones are folded and merged into
-    the stored patch, and a new version of patch and table is committed. With
-    ``with_reports`` the industry headcounts and salary sums are kept too,
-    updated by the difference between the affected ids' old and new rows;
-    ``keep_table=False`` keeps only the patch and the reports.
-
-    Each batch writes the merged patch, whose size follows the number of
-    changed ids, not the table's; the full table is written every
-    ``compact_every`` batches. With ``compact_every > 1`` the starting table
-    is copied once into ``root/versions`` and, between compactions,
-    ``read_maintained`` applies the patch to it on read, so the table is
-    always readable.
+    The first run stores ``employees`` in ``buckets`` parts; later runs go on
+    from there and keep the stored number of parts. Per batch, invalid requests
+    go to ``root/quarantine`` (one copy per batch) and the valid ones are folded
+    into a patch. ``read_maintained`` gives the table and the industry totals as
+    of the last complete batch, at any time.
+
+    Replaced parts stay in ``root`` for readers that began earlier; parts that
+    the newest manifest does not name can be expired by age.
     """
-    if compact_every < 1:
-        raise ValueError("compact_every must be a positive integer")
+    if merge_every < 1 or buckets < 1:
+        raise ValueError("merge_every and buckets must be positive integers")
     spark = employees.sparkSession
-    log = VersionLog(spark, root)
+    log = CommitLog(spark, root)
+
+    def begin() -> tuple[int, dict]:
+        unset = [F.struct(F.lit(None).cast("long").alias("seq"), F.col(c).alias("v")).alias(c) for c in VALUE_COLUMNS]
+        _store_buckets(employees.select("id", *unset, _bucket(buckets).alias("bucket")), root, _START)
+        state = {"versions": [_START] * buckets, "patches": [], "touched": []}
+        log.commit(_START, state)
+        return _START, state
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = log.latest()
-        if latest is not None and latest[0] >= batch_id:
+        last, state = log.latest() or begin()
+        if last >= batch_id:
             return  # committed before a restart; its output is already current
-        current = None if latest is None else latest[1]
         labelled = batch.withColumn("reason", ch.status())
-        _overwrite_batch(
-            labelled.where(F.col("reason") != F.lit(ch.OK)).select(*ch.CHANGE_COLUMNS, "reason"),
-            f"{root}/quarantine",
-            batch_id,
-        )
-        batch_net = ch.net_changes(labelled.where(F.col("reason") == F.lit(ch.OK)))
-        old_net = None if current is None else spark.read.parquet(current["net"])
-        net = merge_net(old_net, batch_net)
-        tables: dict[str, DataFrame | str] = {"net": net}
-        new_net = spark.read.parquet(log.stage(batch_id, "net", net))
-        if keep_table:
-            if compact_every > 1:
-                # Readers between compactions apply the patch to this stored start.
-                tables["base"] = current["base"] if current and "base" in current else employees
-            if (batch_id + 1) % compact_every == 0:
-                tables["table"] = patched(employees, new_net)
-        if with_reports:
-            touched = batch_net.select("id")
-            if touched.count() <= BROADCAST_IDS:
-                touched = F.broadcast(touched)
-            before = employees.join(touched, "id", "left_semi")
-            old_rows = before if old_net is None else patched(before, old_net)
-            new_rows = patched(before, new_net)
-            delta = industry_totals(new_rows).unionByName(negate(industry_totals(old_rows)))
-            previous = None if current is None else spark.read.parquet(current["industry_totals"])
-            base = industry_totals(employees) if previous is None else previous
-            tables["industry_totals"] = sum_totals(base.unionByName(delta))
-        log.commit(batch_id, tables)
+        rejected = labelled.where(F.col("reason") != F.lit(ch.OK)).select(*ch.CHANGE_COLUMNS, "reason")
+        _overwrite_batch(ch.distinct_requests(rejected), f"{root}/quarantine", batch_id)
+        _overwrite_batch(ch.net_changes(labelled.where(F.col("reason") == F.lit(ch.OK))), f"{root}/patches", batch_id)
+        patch = spark.read.schema(_PATCH).parquet(f"{root}/patches/batch={batch_id}")
+        touched = [r[0] for r in patch.select(_bucket(len(state["versions"]))).distinct().collect()]
+        state["patches"].append(batch_id)
+        state["touched"] = sorted({*state["touched"], *touched})
+        if len(state["patches"]) >= merge_every:
+            _store_buckets(_current_rows(spark, root, state, state["touched"]), root, batch_id)
+            for bucket in state["touched"]:
+                state["versions"][bucket] = batch_id
+            state["patches"], state["touched"] = [], []
+        log.commit(batch_id, state)
 
     return _start(stream, handle, checkpoint, trigger_once)
 
 
-def industry_totals(df: DataFrame) -> DataFrame:
-    """Per industry: rows, non-NULL salaries and their exact sum."""
-    return df.groupBy("industry").agg(
+def industry_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of stored rows, per industry (and ``keys``): rows, non-NULL salaries and their sum."""
+    return rows.groupBy(*keys, F.col("industry.v").alias("industry")).agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.count("salary").alias("salary_count"),
-        F.sum(F.col("salary").cast(SALARY_SUM)).alias("salary_sum"),
-    )
-
-
-def negate(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "industry",
-        (-F.col("headcount")).alias("headcount"),
-        (-F.col("salary_count")).alias("salary_count"),
-        (-F.col("salary_sum")).cast(SALARY_SUM).alias("salary_sum"),
+        F.count("salary.v").alias("salary_count"),
+        F.sum("salary.v").alias("salary_sum"),
     )
 
 
-def sum_totals(parts: DataFrame) -> DataFrame:
-    """Add totals per industry (NULL one group) and drop industries left empty."""
-    summed = parts.groupBy("industry").agg(
-        F.sum("headcount").alias("headcount"),
-        F.sum("salary_count").alias("salary_count"),
-        F.sum("salary_sum").cast(SALARY_SUM).alias("salary_sum"),
-    )
-    return summed.where(F.col("headcount") > 0)
-
-
 def live_headcount(totals: DataFrame) -> DataFrame:
-    return totals.select("industry", F.col("headcount").cast("long").alias("headcount"))
+    return totals.select("industry", "headcount")
 
 
 def live_avg_salary(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "industry",
-        F.when(F.col("salary_count") > 0, (F.col("salary_sum") / F.col("salary_count")).cast("double")).alias(
-            "avg_salary"
-        ),
-    )
+    average = F.when(F.col("salary_count") > 0, F.col("salary_sum") / F.col("salary_count"))
+    return totals.select("industry", average.alias("avg_salary"))
 
 
 def read_maintained(spark: SparkSession, root: str, name: str = "table") -> DataFrame:
-    """The last committed version of a maintained output.
+    """The maintained ``table``, or its ``industry_totals``, as of the last complete batch.
 
-    The table is read as written when the last batch compacted it, else as
-    the stored start with the current patch applied.
+    Totals of buckets with pending patches are counted from their rows; those
+    of all other buckets are read as stored.
     """
-    current = VersionLog(spark, root).current()
-    if current is None:
+    latest = CommitLog(spark, root).latest()
+    if latest is None:
         raise ValueError(f"{root} has no committed batch yet")
-    if name == "table" and "table" not in current:
-        return patched(spark.read.parquet(current["base"]), spark.read.parquet(current["net"]))
-    df = spark.read.parquet(current[name])
-    return df.select(*EMPLOYEE_COLUMNS) if name == "table" else df
+    state = latest[1]
+    if name == "table":
+        return _current_rows(spark, root, state).select("id", *[F.col(f"{c}.v").alias(c) for c in VALUE_COLUMNS])
+    if name != "industry_totals":
+        raise ValueError(f"name must be 'table' or 'industry_totals'; got {name!r}")
+    untouched = sorted(set(range(len(state["versions"]))) - set(state["touched"]))
+    totals = _current_parts(spark.read.parquet(f"{root}/totals"), state, untouched).drop("bucket")
+    if state["touched"]:
+        totals = totals.unionByName(industry_totals(_current_rows(spark, root, state, state["touched"])))
+    return totals.groupBy("industry").agg(*[F.sum(c).alias(c) for c in ("headcount", "salary_count", "salary_sum")])

@@ -1,76 +1,41 @@
-"""Versioned outputs of a streaming job, committed per micro-batch.
+"""The commits of a streaming job: which stored parts make up its current output.
 
-Each batch writes its outputs under ``versions/<batch>/`` and then appends a
-manifest entry naming them. A batch whose manifest exists is complete; a
-stopped batch leaves no manifest, so readers keep using the previous one.
+Each batch first writes its parts and then one manifest naming all current
+ones. A batch whose manifest is complete is committed; a stopped batch leaves
+none, so readers keep using the previous one. Parts are never changed.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 
-_MANIFEST = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("outputs", T.StringType(), False)]
-)
+_MANIFEST = "state string"
 
 
-class VersionLog:
+class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _entries(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(_MANIFEST)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/manifests")
-            )
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def latest(self) -> tuple[int, dict[str, str]] | None:
-        """(batch id, output paths) of the last committed batch."""
-        entries = self._entries()
-        if entries is None:
-            return None
-        row = entries.orderBy(F.col("batch_id").desc()).first()
-        return None if row is None else (int(row["batch_id"]), json.loads(row["outputs"]))
-
-    def current(self) -> dict[str, str] | None:
-        latest = self.latest()
-        return None if latest is None else latest[1]
-
-    def staged(self, batch_id: int, name: str) -> str:
-        return f"{self.root}/versions/{batch_id}/{name}"
-
-    def stage(self, batch_id: int, name: str, df: DataFrame) -> str:
-        path = self.staged(batch_id, name)
-        df.write.mode("overwrite").parquet(path)
-        return path
-
-    def commit(self, batch_id: int, outputs: dict[str, DataFrame | str]) -> None:
-        """Write the outputs (a path is an output kept from an earlier batch), then the manifest."""
-        paths = {}
-        for name, df in outputs.items():
-            if isinstance(df, str):
-                paths[name] = df
-                continue
-            path = self.staged(batch_id, name)
-            if name != "net" or not self._exists(path):
-                self.stage(batch_id, name, df)
-            paths[name] = path
-        entry = self.spark.createDataFrame([(int(batch_id), json.dumps(paths))], _MANIFEST)
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/{batch_id}")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        self.folder = f"{root.rstrip('/')}/manifests"
+
+    def _batches(self) -> list[int]:
+        """Batches with a manifest folder, complete or not, newest first."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.folder)
+        system = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not system.exists(path):
+            return []
+        return sorted((int(f.getPath().getName()) for f in system.listStatus(path)), reverse=True)
+
+    def latest(self) -> tuple[int, dict] | None:
+        """(batch id, state) of the last committed batch."""
+        for batch in self._batches():
+            row = self.spark.read.schema(_MANIFEST).json(f"{self.folder}/{batch}").first()
+            if row is not None:
+                return batch, json.loads(row["state"])
+        return None
+
+    def commit(self, batch: int, state: dict) -> None:
+        entry = self.spark.createDataFrame([(json.dumps(state),)], _MANIFEST)
+        entry.coalesce(1).write.mode("overwrite").json(f"{self.folder}/{batch}")

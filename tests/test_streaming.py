@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import GOLDEN_CHANGES, change, changes_frame, employees_frame
@@ -38,7 +40,7 @@ def test_maintained_table_and_live_reports_survive_restarts(spark, scratch):
     for i, rows in enumerate(WAVES):
         land(spark, landing, rows, i)
         stream = sc.read_change_stream(spark, landing, files_per_batch=1)
-        sc.start_maintained_table(employees, stream, out, ckpt, with_reports=True).awaitTermination()
+        sc.start_maintained_table(employees, stream, out, ckpt, merge_every=1, buckets=3).awaitTermination()
         # Readable between runs, and a rerun with nothing new changes nothing.
         assert sc.read_maintained(spark, out).count() > 0
     log = changes_frame(spark, ALL)
@@ -54,17 +56,58 @@ def test_maintained_table_and_live_reports_survive_restarts(spark, scratch):
     assert {(r.seq, r.reason) for r in quarantine.collect()} == {(4, "missing_id"), (5, "empty_patch")}
 
 
-def test_patch_only_batches_read_like_compacted_ones(spark, scratch):
+def test_pending_patches_read_like_merged_ones(spark, scratch):
     employees = employees_frame(spark)
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     for i, rows in enumerate(WAVES):
         land(spark, landing, rows, i)
         stream = sc.read_change_stream(spark, landing, files_per_batch=1)
-        sc.start_maintained_table(employees, stream, out, ckpt, compact_every=100).awaitTermination()
+        sc.start_maintained_table(employees, stream, out, ckpt, merge_every=100).awaitTermination()
     expected = changes.apply_changes(employees, changes_frame(spark, ALL))
     assert bag(sc.read_maintained(spark, out)) == bag(expected)
 
 
+def test_live_reports_hold_for_any_salary(spark, scratch):
+    # Made-up extreme salaries.
+    rows = [(1, "Tiny", 1e-12), (2, "Huge", 5.0), (3, "Odd", 1.0), (4, "Huge", None), (5, "Tiny", 3e-12)]
+    employees = employees_frame(spark, [(i, None, None, None, None, None, ind, pay, None) for i, ind, pay in rows])
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    land(spark, landing, [change(1, "update", 2, salary=1e30), change(2, "update", 3, salary=float("nan"))], 0)
+    for merge_every in (1, 5):
+        stream = sc.read_change_stream(spark, landing)
+        sc.start_maintained_table(employees, stream, f"{out}{merge_every}", f"{ckpt}{merge_every}", merge_every=merge_every).awaitTermination()
+        totals = sc.read_maintained(spark, f"{out}{merge_every}", "industry_totals")
+        assert bag(sc.live_headcount(totals)) == Counter({("Tiny", 2): 1, ("Huge", 2): 1, ("Odd", 1): 1})
+        average = {r.industry: r.avg_salary for r in sc.live_avg_salary(totals).collect()}
+        assert average["Huge"] == 1e30 and math.isclose(average["Tiny"], 2e-12) and math.isnan(average["Odd"])
+
+
+@pytest.mark.parametrize("merge_every", [1, 2])
+def test_a_batch_that_fails_before_its_commit_is_run_again(spark, scratch, monkeypatch, merge_every):
+    employees = employees_frame(spark)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+
+    def run():
+        stream = sc.read_change_stream(spark, landing)
+        sc.start_maintained_table(employees, stream, out, ckpt, merge_every=merge_every).awaitTermination()
+
+    land(spark, landing, WAVES[0], 0)
+    run()
+    before = bag(sc.read_maintained(spark, out))
+    land(spark, landing, WAVES[1] + WAVES[2], 1)
+
+    def fail(*_):
+        raise RuntimeError("stopped after writing, before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sc.CommitLog, "commit", fail)
+        with pytest.raises(Exception, match="before the commit"):
+            run()
+    assert bag(sc.read_maintained(spark, out)) == before
+    run()
+    assert bag(sc.read_maintained(spark, out)) == bag(changes.apply_changes(employees, changes_frame(spark, ALL)))
+
+
 def test_validation_stream_has_one_row_per_seq(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     for i, rows in enumerate(WAVES):
