@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.operators import browse, changes, history, lookups, reports, responses, sketches
+from staffbook.operators import browse, changes, history, lookups, replacement, reports, responses, sketches
 from staffbook.plans import listing
 from staffbook.plans.stats import lower_median
 from staffbook.schema import EMPLOYEE_COLUMNS
 from staffbook.sources import json_feed, sinks
 from staffbook.sources.tables import read_changes, read_employees, read_table
-from staffbook.workspace import new_run_dir
+from staffbook.workspace import materialize, new_run_dir
 
 # Parameters of the jobs below.
 EMPLOYEE_ID = 7
@@ -147,6 +147,10 @@ def serve_list_requests(spark: SparkSession, folder: str) -> DataFrame:
     return listing.serve_list_requests(read_employees(spark, folder), read_table(spark, folder, "list_requests"))
 
 
+def serve_list_requests_json(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.serve_list_requests_json(read_employees(spark, folder), read_table(spark, folder, "list_requests"))
+
+
 def export_sorted_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered listing written once, in folders of pages sorted by position."""
     out = new_run_dir(spark, "export_sorted_listing")
@@ -255,6 +259,20 @@ def rejected_employee_json(spark: SparkSession, folder: str) -> DataFrame:
     return json_feed.load_lines(read_table(spark, folder, "employee_json"))[1]
 
 
+def merge_employee_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the employees that the JSON feed holds, keep the others; rejected lines go to a quarantine."""
+    out = new_run_dir(spark, "merge_employee_feed")
+    loaded, rejected = json_feed.load_lines(read_table(spark, folder, "employee_json"))
+    rejected.write.parquet(f"{out}/rejected_employee_json")
+    merged = replacement.merge_feed(read_employees(spark, folder), materialize(loaded, "employee_feed"))
+    return sinks.replace_table(merged, f"{out}/employees")
+
+
+def preview_table_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, _ = json_feed.load_lines(read_table(spark, folder, "employee_json"))
+    return replacement.compare_tables(read_employees(spark, folder), loaded)
+
+
 # Reference answers in DuckDB SQL for the jobs above that run after the change log.
 HEADCOUNT_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.HEADCOUNT_BY_INDUSTRY_SQL)
 AVG_SALARY_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.AVG_SALARY_BY_INDUSTRY_SQL)

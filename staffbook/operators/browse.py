@@ -149,36 +149,38 @@ def export_sorted_listing(df: DataFrame, sort_by: str, page_size: int) -> DataFr
     )
 
 
-# Pages per folder of a written listing.
-PAGES_PER_FOLDER = 1000
+# Rows per folder of a written listing, in whole pages.
+ROWS_PER_FOLDER = 20_000_000
+
+
+def _page_block(page: Column, page_size: Column) -> Column:
+    """The folder of a page: as many whole pages as fit ``ROWS_PER_FOLDER``, at least one."""
+    pages = F.greatest(F.lit(1), F.floor(F.lit(ROWS_PER_FOLDER) / page_size))
+    return F.floor((page - 1) / pages)
 
 
 def write_sorted_listing(df: DataFrame, sort_by: str, page_size: int, folder: str) -> DataFrame:
     """Write the numbered listing once, in folders of pages, and return it read back.
 
-    Rows go to ``page_block=<n>`` folders of ``PAGES_PER_FOLDER`` pages,
-    sorted by position inside each file, so a page is served by reading one
-    folder and skipping row groups by their position statistics.
+    Rows go to ``page_size=<size>/page_block=<n>`` folders of about
+    ``ROWS_PER_FOLDER`` rows, sorted by position inside each file, so a page is
+    served by reading one folder and skipping row groups by their statistics.
     """
-    numbered = export_sorted_listing(df, sort_by, page_size)
+    numbered = export_sorted_listing(df, sort_by, page_size).withColumn("page_size", F.lit(page_size))
     (
-        numbered.withColumn("page_block", F.floor((F.col("page") - 1) / F.lit(PAGES_PER_FOLDER)))
+        numbered.withColumn("page_block", _page_block(F.col("page"), F.col("page_size")))
         .sortWithinPartitions("position")
-        .write.partitionBy("page_block")
+        .write.partitionBy("page_size", "page_block")
         .parquet(folder)
     )
-    return df.sparkSession.read.parquet(folder).drop("page_block")
+    return df.sparkSession.read.parquet(folder).drop("page_size", "page_block")
 
 
 def read_listing_page(spark: SparkSession, folder: str, page: int) -> DataFrame:
     """One page of a listing written by ``write_sorted_listing``, in order, without re-sorting."""
-    number = _positive_int(page, "page")
-    block = (number - 1) // PAGES_PER_FOLDER
-    return (
-        spark.read.parquet(folder)
-        .where((F.col("page_block") == F.lit(block)) & (F.col("page") == F.lit(number)))
-        .drop("page_block")
-    )
+    number = F.lit(_positive_int(page, "page"))
+    in_folder = F.col("page_block") == _page_block(number, F.col("page_size"))
+    return spark.read.parquet(folder).where(in_folder & (F.col("page") == number)).drop("page_size", "page_block")
 
 
 FILL_EMPLOYEE_NULLS_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffbook.functions.values import is_set
 from staffbook.operators.changes import OK, distinct_requests, status
 from staffbook.schema import DELETE, UPDATE, VALUE_COLUMNS
+from staffbook.workspace import materialize
 
 # Width of a seq block for the two-level running max.
 SEQ_BLOCK = 1 << 16
@@ -31,7 +32,8 @@ def employee_versions(employees: DataFrame, changes: DataFrame, seq_block: int =
     removes the row) and the eight values as they stand after that change.
     Changes after an id's first delete touch no row and are left out.
     """
-    valid = distinct_requests(changes).where(status() == F.lit(OK))
+    # Written once: the first deletes, the running values and the carried ones all read it.
+    valid = materialize(distinct_requests(changes).where(status() == F.lit(OK)), "valid_changes")
     is_update = F.col("op") == F.lit(UPDATE)
     first_delete = (
         valid.where(F.col("op") == F.lit(DELETE)).groupBy("id").agg(F.min("seq").alias("delete_seq"))
@@ -66,5 +68,3 @@ def employee_versions(employees: DataFrame, changes: DataFrame, seq_block: int =
         (F.col("op") == F.lit(DELETE)).alias("deleted"),
         *[F.coalesce(F.col(f"n_{c}.v"), F.col(c)).alias(c) for c in VALUE_COLUMNS],
     )
-
-

@@ -11,17 +11,14 @@ from staffbook.schema import EMPLOYEE_COLUMNS
 def lookup_responses_json(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, response)``: a JSON array of the raw rows with the asked id.
 
-    A request matching nothing answers '[]'. Requests are grouped by their own
-    unique id, so a group holds only that request's matches.
+    A request matching nothing answers '[]'. The array of an id is built once,
+    from the rows of asked ids only, and joined to all requests for it.
     """
-    e = employees.select(F.col("id").alias("e_id"), F.struct(*EMPLOYEE_COLUMNS).alias("record"))
-    r = requests.select("request_id", "employee_id")
-    joined = r.join(e, r["employee_id"] == e["e_id"], "left")
-    return joined.groupBy("request_id").agg(
-        F.to_json(
-            F.collect_list(F.when(F.col("e_id").isNotNull(), F.col("record"))),
-            {"ignoreNullFields": "false"},
-        ).alias("response")
+    asked = requests.select(F.col("employee_id").alias("id")).distinct()
+    records = F.to_json(F.collect_list(F.struct(*EMPLOYEE_COLUMNS)), {"ignoreNullFields": "false"})
+    found = employees.join(asked, "id", "left_semi").groupBy(F.col("id").alias("employee_id")).agg(records.alias("response"))
+    return requests.join(found, "employee_id", "left").select(
+        "request_id", F.coalesce("response", F.lit("[]")).alias("response")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.dates import DAYS_PER_YEAR, age_days, parse_birth_date
+from staffbook.workspace import materialize
 
 AS_OF = dt.date(2024, 1, 1)
 
@@ -90,22 +91,25 @@ def top_industries(df: DataFrame, k: int = 10) -> DataFrame:
 def workforce_summary(df: DataFrame, k: int = 10) -> DataFrame:
     """Headcount by gender, average salary by gender and the top industries.
 
-    ``(section, key, value, rank)``. The two gender sections come from one
-    aggregate; rank is set only in ``top_industries``.
+    ``(section, key, value, rank)``; rank is set only in ``top_industries``. One
+    pass over the rows computes all groups, which are written once and then
+    arranged.
     """
-    by_gender = df.groupBy("gender").agg(
-        F.count(F.lit(1)).cast("double").alias("gender_count"),
-        F.avg("salary").alias("avg_salary_by_gender"),
+    groups = df.groupingSets([["gender"], ["industry"]], "gender", "industry").agg(
+        F.grouping("gender").alias("is_industry"), F.count(F.lit(1)).alias("headcount"), F.avg("salary").alias("avg_salary")
     )
-    gender_sections = by_gender.unpivot(
-        "gender", ["gender_count", "avg_salary_by_gender"], "section", "value"
-    ).select(
-        "section",
-        F.col("gender").alias("key"),
-        "value",
-        F.lit(None).cast("int").alias("rank"),
+    groups = materialize(groups, "summary_groups")
+    gender_sections = (
+        groups.where("is_industry = 0")
+        .select(
+            F.col("gender").alias("key"),
+            F.col("headcount").cast("double").alias("gender_count"),
+            F.col("avg_salary").alias("avg_salary_by_gender"),
+        )
+        .unpivot("key", ["gender_count", "avg_salary_by_gender"], "section", "value")
+        .select("section", "key", "value", F.lit(None).cast("int").alias("rank"))
     )
-    industries = top_industries(df, k).select(
+    industries = rank_groups(groups.where("is_industry = 1"), "industry", k).select(
         F.lit("top_industries").alias("section"),
         F.col("industry").alias("key"),
         F.col("headcount").cast("double").alias("value"),

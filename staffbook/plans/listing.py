@@ -4,10 +4,12 @@ Each request names a sort column, an optional industry filter and a page.
 Requests that share (sort column, filter) share one listing. Listings whose
 requests need only their first rows are cut by a per-task window group limit;
 the others are numbered together by one range-partitioned sort keyed by the
-listing. Either way no task ever holds a whole listing. Pages are then
-fetched by an equi-join on (listing, position bucket): a request expands to
-the few buckets its page spans, never to one row per pair of request and
-employee, and full rows are joined back for the returned positions only.
+listing, so no task ever holds a whole listing.
+
+Each distinct page is fetched once, however many requests ask for it. Positions
+are cut into blocks as wide as the page, rounded up to a power of two, so a page
+of any size lies in at most two blocks and is found by an equi-join. The fetched
+pages are written once, and the requests are joined to them.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ EMPTY = "empty"
 BAD_SORT_BY = "bad_sort_by"
 BAD_PAGE_SIZE = "bad_page_size"
 BAD_PAGE = "bad_page"
-# Positions per bucket when matching pages to numbered rows.
-BUCKET = 4096
 # More rows than any table holds; larger page sizes and numbers count as this.
 _BEYOND = 10**15
 
@@ -74,49 +74,24 @@ def _sort_key(columns: tuple[str, ...], sort: Column) -> Column:
     return F.coalesce(*[F.when(sort == F.lit(c), F.col(c)) for c in columns], F.lit(None))
 
 
-def listing_rows(employees: DataFrame) -> DataFrame:
-    """The filled rows, each with a unique ``row_ref`` and its ``tie`` rank.
-
-    Rows sharing an id are ranked by all nine columns in table order. Within
-    any listing, rows equal in the sort column and id are ordered by the
-    remaining columns, which is exactly this rank, so ``(key, id, tie)`` is a
-    narrow sort key equivalent to the full one. Written once, so the row
-    references stay fixed for the joins that use them.
-    """
-    filled = fill_nulls(employees)
-    by_id = Window.partitionBy("id").orderBy(*[F.col(c) for c in EMPLOYEE_COLUMNS])
-    ranked = filled.withColumn("tie", F.dense_rank().over(by_id)).withColumn(
-        "row_ref", F.monotonically_increasing_id()
-    )
-    return materialize(ranked, "listing_rows")
-
-
-def numbered_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """``(listing_id, position, row_ref)`` for the requested listings.
+def numbered_listings(rows: DataFrame, listings: DataFrame, shallow_limit: int) -> DataFrame:
+    """``listing``, ``position`` and the filled columns, for the requested listings.
 
-    ``listings`` holds ``listing_id``, its (l_sort, l_industry) (a NULL
-    industry means no filter) and ``deep``. A filtered listing joins rows on
-    the filled industry; the unfiltered ones take every row. Only narrow keys
-    are sorted: the listing's own column (text and numeric keys are separate
-    columns), id and the tie rank; full rows are fetched later for the
-    requested pages only.
+    ``listings`` holds ``listing``, its (l_sort, l_industry) (a NULL industry
+    means no filter) and ``need``, the last position that any request needs, or
+    NULL when one needs the end. A filtered listing joins rows on the filled
+    industry; the unfiltered ones take every row.
 
-    A deep listing (a request needs its end, all of it, or a position past
-    Spark's window group limit threshold) is numbered whole by the parallel
-    sort. A shallow one needs only its first ``max_need`` positions, so a
-    per-listing ``row_number`` with that constant limit is planned as a window
-    group limit: each task keeps only its first rows per listing before the
-    shuffle, so no task receives a whole listing.
+    A listing needed beyond ``shallow_limit`` is numbered whole by the parallel
+    sort. Of the others only the first ``shallow_limit`` rows are numbered: a
+    ``row_number`` with a constant limit is planned as a window group limit, so
+    each task keeps only its first rows per listing before the shuffle.
     """
-    narrow = rows.select(
-        "row_ref", "id", "tie", "industry", *[c for c in EMPLOYEE_COLUMNS if c not in ("id", "industry")]
-    )
-    attrs = ["listing_id", "l_sort", "deep"]
-    filtered = narrow.join(
-        listings.where(F.col("l_industry").isNotNull()),
-        narrow["industry"] == listings["l_industry"],
-        "inner",
-    ).select(*narrow.columns, *attrs)
+    listings = listings.withColumn("deep", F.coalesce(F.col("need") > F.lit(shallow_limit), F.lit(True)))
+    attrs = ["listing", "l_sort", "deep"]
+    filtered = rows.join(
+        listings.where(F.col("l_industry").isNotNull()), rows["industry"] == listings["l_industry"], "inner"
+    ).select(*EMPLOYEE_COLUMNS, *attrs)
     # Unfiltered listings differ only in their sort column, one of nine names,
     # so each row is copied once per such listing without a join.
     unfiltered = listings.where(F.col("l_industry").isNull()).select(*attrs).collect()
@@ -124,31 +99,72 @@ def numbered_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
     if unfiltered:
         structs = F.array(*[F.struct(*[F.lit(r[a]).alias(a) for a in attrs]) for r in unfiltered])
         copies = copies.unionByName(
-            narrow.select(*narrow.columns, F.explode(structs).alias("_l")).select(
-                *narrow.columns, *[f"_l.{a}" for a in attrs]
+            rows.select(*EMPLOYEE_COLUMNS, F.explode(structs).alias("_l")).select(
+                *EMPLOYEE_COLUMNS, *[f"_l.{a}" for a in attrs]
             )
         )
     sort = F.col("l_sort")
-    keyed = copies.select(
-        "listing_id", "row_ref", "id", "tie", "deep",
-        _sort_key(TEXT_COLUMNS, sort).alias("k_text"),
-        _sort_key(NUMERIC_COLUMNS, sort).alias("k_num"),
-    )
-    order = [F.col("k_text"), F.col("k_num"), F.col("id"), F.col("tie")]
-    out = number_in_order(keyed.where(F.col("deep")), order, groups=["listing_id"]).select(
-        "listing_id", "position", "row_ref"
+    order = [_sort_key(TEXT_COLUMNS, sort), _sort_key(NUMERIC_COLUMNS, sort), *[F.col(c) for c in EMPLOYEE_COLUMNS]]
+    deep = number_in_order(copies.where("deep"), order, groups=["listing"])
+    first = F.row_number().over(Window.partitionBy("listing").orderBy(*order))
+    shallow = copies.where("not deep").withColumn("position", first).where(F.col("position") <= F.lit(shallow_limit))
+    columns = ["listing", F.col("position").cast("long").alias("position"), *EMPLOYEE_COLUMNS]
+    return deep.select(*columns).unionByName(materialize(shallow.select(*columns), "listings"))
+
+
+def _level(rows: Column) -> Column:
+    """The smallest power of two that is at least ``rows``, as its exponent."""
+    return F.when(rows <= 1, F.lit(0)).otherwise(F.length(F.bin(rows - 1)))
+
+
+def _fetch(numbered: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of each distinct page (``listing``, ``first``, ``last``), written once."""
+    pages = pages.select("listing", "first", "last").distinct()
+    pages = pages.withColumn("level", _level(F.col("last") - F.col("first") + 1))
+    ends = [F.expr(f"shiftright({end} - 1, level)") for end in ("first", "last")]
+    wanted = pages.withColumn("block", F.explode(F.array_distinct(F.array(*ends))))
+    # At most one copy of a row for each width of block used in its listing.
+    levels = pages.select("listing", "level").distinct()
+    placed = numbered.join(levels, "listing").withColumn("block", F.expr("shiftright(position - 1, level)"))
+    hits = placed.join(wanted, ["listing", "level", "block"]).where(F.col("position").between(F.col("first"), F.col("last")))
+    return materialize(hits.select("listing", "first", "last", "position", *EMPLOYEE_COLUMNS), "listing_pages")
+
+
+def _answer(employees: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The checked requests with the page each one gets, and the rows of those pages.
+
+    An accepted request whose page has no rows gets the status 'empty'.
+    """
+    # A page past the end of any table may as well be the first such page, so products stay small.
+    first_beyond = F.floor(F.lit(_BEYOND) / F.col("page_size")) + 2
+    is_last = F.coalesce(F.col("page") == F.lit("last"), F.lit(False))
+    listing = F.concat("l_sort", F.lit(":"), F.coalesce("l_industry", F.lit("")))
+    checked = (
+        check_requests(requests)
+        .withColumn("page_size", F.when(F.col("status").isNull(), F.col("page_size")))
+        .withColumn("number", F.when(~is_last, F.least(F.coalesce(_bounded(F.col("page")), F.lit(1)), first_beyond)))
+        .withColumn("need", F.col("number") * F.col("page_size"))
+        .withColumn("listing", F.when(F.col("status").isNull(), listing))
+    )
+    # NULL when any request needs the listing's end.
+    need = F.when(F.count("need") == F.count(F.lit(1)), F.max("need")).alias("need")
+    listings = checked.where("listing is not null").groupBy("listing", "l_sort", "l_industry").agg(need)
+    # Spark cuts window groups before the shuffle up to this limit.
+    limit = int(employees.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    numbered = numbered_listings(fill_nulls(employees), materialize(listings, "listings"), limit)
+
+    # Of a shallow listing only the first rows count, and no request asks beyond them.
+    totals = numbered.groupBy("listing").agg(F.count(F.lit(1)).alias("total"))
+    sized = checked.join(totals, "listing", "left").withColumn("total", F.coalesce("total", F.lit(0)))
+    page = F.coalesce("number", F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size"))))
+    ranged = sized.select(
+        "request_id", "listing", "status",
+        F.coalesce((page - 1) * F.col("page_size") + 1, F.lit(1)).alias("first"),
+        F.least(F.coalesce(page * F.col("page_size"), "total"), "total").alias("last"),
     )
-    limit = listings.where(~F.col("deep")).agg(F.max("max_need")).first()[0]
-    if limit is not None:
-        ranked = keyed.where(~F.col("deep")).withColumn(
-            "rn", F.row_number().over(Window.partitionBy("listing_id").orderBy(*order))
-        )
-        out = out.unionByName(
-            ranked.where(F.col("rn") <= F.lit(int(limit))).select(
-                "listing_id", F.col("rn").cast("long").alias("position"), "row_ref"
-            )
-        )
-    return out
+    asked = ranged.withColumn("status", F.coalesce("status", F.when(F.col("first") > F.col("last"), EMPTY).otherwise(OK)))
+    asked = materialize(asked, "listing_requests")
+    return asked, _fetch(numbered, asked.where(F.col("status") == OK))
 
 
 def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
@@ -158,78 +174,28 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     sorted listing and the filled columns), 'empty' (an accepted page with no
     rows), or 'bad_sort_by', 'bad_page_size', 'bad_page' for refused requests.
     """
-    checked = check_requests(requests)
-    accepted = checked.where(F.col("status").isNull())
-    refused = checked.where(F.col("status").isNotNull())
+    asked, pages = _answer(employees, requests)
+    ok = asked.where(F.col("status") == OK).join(pages, ["listing", "first", "last"])
+    nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(EMPLOYEE_COLUMNS, _TYPES)]
+    none = asked.where(F.col("status") != OK).select("request_id", "status", F.lit(None).cast("long").alias("position"), *nulls)
+    return ok.select(*RESULT_COLUMNS).unionByName(none)
 
-    # A page past the end of any table may as well be the first such page, so products stay small.
-    first_beyond = F.floor(F.lit(_BEYOND) / F.col("page_size")) + 2
-    numeric_page = F.least(F.coalesce(_bounded(F.col("page")), F.lit(1)), first_beyond)
-    is_last = F.coalesce(F.col("page") == F.lit("last"), F.lit(False))
-    # The last position a request needs; NULL when it needs the listing's end.
-    need = F.when(F.col("page_size").isNotNull() & ~is_last, numeric_page * F.col("page_size"))
 
-    # A listing is shallow when every request needs only positions up to the
-    # limit Spark cuts per task before the shuffle (a window group limit).
-    shallow_limit = int(
-        employees.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    )
-    # One id per distinct (sort column, filter). There is at most one listing
-    # per requested pair, so this small table is numbered in one task.
-    pairs = accepted.withColumn("need", need).groupBy("l_sort", "l_industry").agg(
-        F.max(F.col("need").isNull() | (F.col("need") > F.lit(shallow_limit))).alias("deep"),
-        F.max("need").alias("max_need"),
-    )
-    listings = materialize(
-        pairs.select(
-            F.row_number().over(Window.orderBy("l_sort", "l_industry")).cast("int").alias("listing_id"),
-            "l_sort", "l_industry", "deep", "max_need",
-        ),
-        "listings",
-    )
-    rows = listing_rows(employees)
-    numbered = numbered_listings(rows, listings)
-    deep = listings.where(F.col("deep")).select("listing_id")
-    totals = numbered.join(deep, "listing_id", "left_semi").groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("total")
-    )
+def serve_list_requests_json(employees: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(request_id, response)``: each accepted request's page as one JSON array, in listing order.
 
-    asked = accepted.join(
-        listings.select("listing_id", F.col("l_sort").alias("s"), F.col("l_industry").alias("i")),
-        (accepted["l_sort"] == F.col("s")) & accepted["l_industry"].eqNullSafe(F.col("i")),
-        "inner",
-    )
-    # Totals exist for deep listings only; a shallow page never passes its limit.
-    sized = asked.join(totals, "listing_id", "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(shallow_limit))
-    )
-    last_page = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size")))
-    page = F.when(is_last, last_page).otherwise(numeric_page)
-    ranged = sized.select(
-        "request_id", "listing_id",
-        F.when(F.col("page_size").isNull(), F.lit(1))
-        .otherwise((page - 1) * F.col("page_size") + 1).alias("first"),
-        F.when(F.col("page_size").isNull(), F.col("total"))
-        .otherwise(F.least(page * F.col("page_size"), F.col("total"))).alias("last"),
-    )
-    wanted = ranged.where(F.col("first") <= F.col("last")).withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor((F.col("first") - 1) / F.lit(BUCKET)), F.floor((F.col("last") - 1) / F.lit(BUCKET)))),
-    )
-    placed = numbered.withColumn("bucket", F.floor((F.col("position") - 1) / F.lit(BUCKET)))
-    hits = placed.join(wanted, ["listing_id", "bucket"], "inner").where(
-        F.col("position").between(F.col("first"), F.col("last"))
-    )
-    ok = hits.join(rows, "row_ref", "inner").select(
-        "request_id", F.lit(OK).alias("status"), "position", *EMPLOYEE_COLUMNS
+    An empty page gives '[]'; refused requests give no row. The array of a page
+    is built once and joined to all requests for it. A request without a page
+    size gets its whole listing in one array, as the listing endpoint answers.
+    """
+    asked, pages = _answer(employees, requests)
+    record = F.struct("position", F.struct(*EMPLOYEE_COLUMNS).alias("record"))
+    records = F.transform(F.array_sort(F.collect_list(record)), lambda r: r["record"])
+    arrays = pages.groupBy("listing", "first", "last").agg(F.to_json(records).alias("response"))
+    accepted = asked.where(F.col("status").isin(OK, EMPTY))
+    return accepted.join(arrays, ["listing", "first", "last"], "left").select(
+        "request_id", F.coalesce("response", F.lit("[]")).alias("response")
     )
-    empty = accepted.join(hits.select("request_id"), "request_id", "left_anti")
-
-    def no_rows(df: DataFrame, status: Column) -> DataFrame:
-        nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(EMPLOYEE_COLUMNS, _TYPES)]
-        return df.select("request_id", status.alias("status"), F.lit(None).cast("long").alias("position"), *nulls)
-
-    return ok.unionByName(no_rows(empty, F.lit(EMPTY))).unionByName(no_rows(refused, F.col("status")))
 
 
 _TYPES = ["long", *["string"] * len(TEXT_COLUMNS), *["double"] * len(NUMERIC_COLUMNS)]

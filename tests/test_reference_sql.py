@@ -8,7 +8,7 @@ import pytest
 
 from helpers import assert_matches_sql
 from staffbook import jobs
-from staffbook.operators import browse, changes, reports
+from staffbook.operators import browse, changes, replacement, reports
 from staffbook.plans import listing
 from staffbook.sources import json_feed
 
@@ -52,6 +52,8 @@ CASES = {
         jobs.serve_list_requests_after_changes, jobs.SERVE_LIST_REQUESTS_AFTER_CHANGES_SQL),
     "load_employees_json": (jobs.load_employees_json, json_feed.LOAD_EMPLOYEES_JSON_SQL),
     "rejected_employee_json": (jobs.rejected_employee_json, json_feed.REJECTED_EMPLOYEE_JSON_SQL),
+    "merge_employee_feed": (jobs.merge_employee_feed, replacement.MERGE_FEED_SQL),
+    "preview_table_replacement": (jobs.preview_table_replacement, replacement.COMPARE_TABLES_SQL),
     "update_employee": (jobs.update_employee, jobs.UPDATE_EMPLOYEE_SQL),
     "delete_employee": (jobs.delete_employee, jobs.DELETE_EMPLOYEE_SQL),
     "export_sorted_listing": (jobs.export_sorted_listing, jobs.EXPORT_SORTED_LISTING_SQL),
