@@ -146,7 +146,8 @@ def _candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
     pairs = members.join(centres, "key").select(F.explode("centres").alias("a"), F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb")).where("a <> b").distinct()
     known = members.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa")).distinct()
     alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return pairs.join(known, "a").where(alike & (F.col("pa") != F.col("pb"))).select("a", "b")
+    apart = pairs.join(known, "a").where(alike & (F.col("pa") != F.col("pb")))
+    return apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -181,11 +182,16 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = materialize(entries.join(shared, "key").withColumn("part", F.col("node")), "near-duplicates")
     sets = materialize(_sets(_owners_texts(docs, nodes, members), width), "near-duplicates")
 
-    parts, found, turn = None, 1, 0
+    parts, tried, found, turn = None, None, 1, 0
     while found or turn < 2:
         if parts is not None:
             members = materialize(_mixed_buckets(_placed(members, parts)), "near-duplicates")
-        links = materialize(_confirmed(_candidates(members, turn, percent), sets, percent), "near-duplicates")
+        pairs = _candidates(members, turn, percent)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "near-duplicates")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = materialize(_confirmed(pairs, sets, percent), "near-duplicates")
         found, turn = links.count(), turn + 1
         if found:
             parts = connected_components(links, parts)
