@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,13 +141,18 @@ def _candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
     near copies agrees on one centre; later turns draw two centres anew in each bucket.
     """
     salts = [F.lit(0).cast("long")] if turn == 0 else [F.xxhash64("key", F.lit(turn), F.lit(i)) for i in range(2)]
-    drawn = [F.min(F.col("node").bitwiseXOR(s)).bitwiseXOR(F.first(s)) if turn else F.min("node") for s in salts]
+    drawn = []
+    for salt in salts:
+        order = F.col("node").bitwiseXOR(salt)
+        drawn.append(F.struct(F.min(order).bitwiseXOR(salt).alias("node"), F.min_by("n", order).alias("n"), F.min_by("part", order).alias("part")))
     centres = members.groupBy("key").agg(F.array(*drawn).alias("centres"))
-    pairs = members.join(centres, "key").select(F.explode("centres").alias("a"), F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb")).where("a <> b").distinct()
-    known = members.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa")).distinct()
-    alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    apart = pairs.join(known, "a").where(alike & (F.col("pa") != F.col("pb")))
-    return apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def apart(centre: Column) -> Column:
+        alike = F.least(centre["n"], "n") * 100 >= F.greatest(centre["n"], "n") * percent
+        return alike & (centre["part"] != F.col("part"))
+
+    pairs = members.join(centres, "key").select("node", F.explode(F.filter("centres", apart)["node"]).alias("centre"))
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
