@@ -128,7 +128,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` whose full sets overlap by at least ``percent`` of their union."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b").distinct(), "b", "left_semi")
     common = F.size(F.array_intersect("x", "y")).cast("long")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
     return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
