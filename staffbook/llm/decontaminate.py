@@ -1,19 +1,24 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: word pair seeds, then local alignment.
 
-The benchmark's items are the query set. A first pass counts in how many
-documents each of their word trigrams occurs; the rarer half of each item's
-trigrams become its seeds. A second pass looks the seeds up in every document,
-cuts out the stretch around each hit and aligns it with the item by
+The benchmark's items are the query set. Passages are aligned with them by
 Smith-Waterman over words: +1 for an equal word, -1 for a replaced, missing or
 added one. A copy with a quarter of its words replaced scores 0.5 of the item's
 length, which is the threshold.
 
+Only stretches that can reach the threshold are aligned. Each edit breaks at
+most one run of equal words, so a copy that scores s keeps at least s - 1 of the
+item's pairs of neighbouring words. An item therefore needs as many seeds as it
+has pairs, less those that a copy may not lose, plus one: whichever pairs the
+edits hit, one seed is left. A first pass over the documents counts the pairs,
+so that each item's rarest become its seeds; a second pass looks them up.
+
 Items are read in blocks of bounded size, so a large benchmark means more
 passes over the documents, never a larger broadcast.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -24,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words in a seed. Items with fewer words match only a text that equals them.
-SEED = 3
+#: Items with fewer words match only a text that equals them.
+LEAST_WORDS = 3
 THRESHOLD = 0.5
 #: Characters of benchmark text that one pass looks for.
 BLOCK_CHARS = 32_000_000
@@ -38,8 +43,13 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
-def _trigrams(words: list[str]) -> Iterator[tuple[str, str, str]]:
-    return zip(words, words[1:], words[2:])
+def _pairs(words: list[str]) -> Iterator[tuple[str, str]]:
+    return zip(words, words[1:])
+
+
+def _least_score(item: list[str], threshold: float) -> int:
+    """The lowest score at which a passage counts as a copy of the item."""
+    return math.ceil(threshold * len(item))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -56,38 +66,38 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _document_counts(docs: DataFrame, grams: set) -> Counter:
-    """In how many texts each trigram occurs; the result is as small as the benchmark block."""
-    known = docs.sparkSession.sparkContext.broadcast({g: i for i, g in enumerate(grams)})
+def _pair_counts(docs: DataFrame, pairs: set) -> Counter:
+    """How often each pair occurs in the texts; the result is as small as the benchmark block."""
+    known = docs.sparkSession.sparkContext.broadcast({g: i for i, g in enumerate(pairs)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, seen = known.value, Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update({index[g] for g in _trigrams(words_of(text)) if g in index})
-        yield pd.DataFrame({"gram": list(seen), "n": list(seen.values())}, dtype="int64")
+                seen.update(index[g] for g in _pairs(words_of(text)) if g in index)
+        yield pd.DataFrame({"pair": list(seen), "n": list(seen.values())}, dtype="int64")
 
-    counts = docs.mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    by_index = dict(zip(counts["gram"], counts["n"]))
+    counts = docs.mapInPandas(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    by_index = dict(zip(counts["pair"], counts["n"]))
     return Counter({g: int(by_index.get(i, 0)) for g, i in known.value.items()})
 
 
-def _seeds(items: list[list[str]], counts: Counter) -> dict:
-    """Seed -> (item, place) pairs: the rarer half of each item's trigrams."""
+def _seeds(items: list[list[str]], counts: Counter, threshold: float) -> dict:
+    """Seed -> (item, place) pairs: each item's rarest, so many that every copy holds one."""
     seeds = defaultdict(list)
     for k, words in enumerate(items):
-        grams = sorted(enumerate(_trigrams(words)), key=lambda x: (counts[x[1]], x[0]))
-        for place, gram in grams[: (len(grams) + 1) // 2]:
-            seeds[gram].append((k, place))
+        pairs = sorted(enumerate(_pairs(words)), key=lambda x: (counts[x[1]], x[0]))
+        for place, pair in pairs[: len(words) - _least_score(words, threshold) + 1]:
+            seeds[pair].append((k, place))
     return dict(seeds)
 
 
-def _stretches(words: list[str], seeds: dict, items: list[list[str]]) -> dict[int, list[list[int]]]:
-    """By item, the merged stretches of the text that its seeds point to."""
+def _stretches(words: list[str], seeds: dict, items: list[list[str]], threshold: float) -> dict[int, list[list[int]]]:
+    """By item, the merged stretches of the text that its seeds point to, with room for all words that a copy may add."""
     found: dict[int, list[list[int]]] = defaultdict(list)
-    for at, gram in enumerate(_trigrams(words)):
-        for k, place in seeds.get(gram, ()):
-            slack = len(items[k]) // 4 + 2
+    for at, pair in enumerate(_pairs(words)):
+        for k, place in seeds.get(pair, ()):
+            slack = len(items[k]) - _least_score(items[k], threshold)
             low, high = max(0, at - place - slack), at - place + len(items[k]) + slack
             if found[k] and low <= found[k][-1][1]:
                 found[k][-1] = [min(low, found[k][-1][0]), max(high, found[k][-1][1])]
@@ -100,21 +110,21 @@ def find_leaks(text: str | None, seeds: dict, items: list[list[str]], whole: dic
     """(item, score, first word, word after the last) of each item that the text holds, at its best place."""
     words = words_of(text)
     leaks = [(k, 1.0, 0, len(words)) for k in whole.get(tuple(words), ())]
-    for k, places in _stretches(words, seeds, items).items():
+    for k, places in _stretches(words, seeds, items, threshold).items():
         item = items[k]
         codes = {w: c for c, w in enumerate(dict.fromkeys(item))}
         coded = np.array([codes[w] for w in item])
-        have, best = Counter(item), (0, 0, 0)
+        least, have, best = _least_score(item, threshold), Counter(_pairs(item)), (0, 0, 0)
         for low, high in places:
             part = words[low:high]
-            if sum((Counter(w for w in part if w in codes) & have).values()) < threshold * len(item):
-                continue  # too few common words for any alignment to reach the threshold
+            if sum((Counter(p for p in _pairs(part) if p in have) & have).values()) < least - 1:
+                continue  # too few common pairs for any alignment to reach the threshold
             passage = np.array([codes.get(w, -1) for w in part])
             score, end = align(coded, passage)
             if score > best[0]:
                 _, length = align(coded[::-1], passage[:end][::-1])
                 best = (score, low + end - length, low + end)
-        if best[0] >= threshold * len(item):
+        if best[0] >= least:
             leaks.append((k, best[0] / len(item), best[1], best[2]))
     return sorted(leaks)
 
@@ -122,13 +132,13 @@ def find_leaks(text: str | None, seeds: dict, items: list[list[str]], whole: dic
 def _matcher(docs: DataFrame, block: pd.DataFrame, item_type: T.DataType, threshold: float) -> Callable[[Column], Column]:
     """A column function from a text to its leaks from one block of items."""
     texts = [words_of(t) for t in block["text"]]
-    items = [w if len(w) >= SEED else [] for w in texts]
+    items = [w if len(w) >= LEAST_WORDS else [] for w in texts]
     whole = defaultdict(list)
     for k, words in enumerate(texts):
-        if 0 < len(words) < SEED:
+        if 0 < len(words) < LEAST_WORDS:
             whole[tuple(words)].append(k)
-    counts = _document_counts(docs, {g for w in items for g in _trigrams(w)})
-    shared = docs.sparkSession.sparkContext.broadcast((_seeds(items, counts), items, dict(whole), block["item_id"].tolist()))
+    counts = _pair_counts(docs, {p for w in items for p in _pairs(w)})
+    shared = docs.sparkSession.sparkContext.broadcast((_seeds(items, counts, threshold), items, dict(whole), block["item_id"].tolist()))
     leak = T.StructType(
         [
             T.StructField("item_id", item_type),
