@@ -9,6 +9,9 @@ of n documents gives n - 1 candidates. Candidates are confirmed on the full
 shingle sets. Later rounds pick other centres, for buckets that still hold
 several components, until a round finds no new link.
 
+Documents that then still share a bucket across components are compared each
+with each, in blocks of bounded size, so no link depends on the centres drawn.
+
 Documents with equal shingle sets are one node of the graph from the start, so
 thousands of copies cost one signature in the buckets.
 """
@@ -32,6 +35,11 @@ BINS = 320
 MISS = 1e-6
 #: Node ids up to this many are broadcast (8 MB); more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
+#: Size of a block of documents compared each with each: shingles, and so many more for each document.
+BLOCK_SHINGLES = 2_000_000
+DOCUMENT_SHINGLES = 1_000
+#: Shingles in more documents of a block than this are counted by a dense product.
+COMMON = 16
 
 _rng = np.random.default_rng(20240607)
 _ODD = _rng.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -161,6 +169,60 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed, "key", "left_semi")
 
 
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Nodes that a chain of shared buckets connects, dealt into numbered blocks: ``node``, ``part``, ``hood``, ``block``, ``blocks``."""
+    lowest = members.groupBy("key").agg(F.min("node").alias("b"))
+    chains = connected_components(members.join(lowest, "key").select(F.col("node").alias("a"), "b"))
+    nodes = relabel(members.select("node", "n", "part").distinct().withColumn("hood", F.col("node")), "hood", chains)
+    weight = F.sum(F.col("n") + DOCUMENT_SHINGLES)
+    sizes = nodes.groupBy("hood").agg(F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return nodes.join(sizes, "hood").select("node", "part", "hood", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "blocks")
+
+
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sizes = [len(s) for s in (*left, *right)]
+    _, token, count = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    often = np.flatnonzero(count > COMMON)
+    place = np.full(len(count), -1)
+    place[often] = np.arange(len(often))
+    for low in range(0, len(often), 4096):
+        here = (place[token] >= low) & (place[token] < low + 4096)
+        table = np.zeros((len(sizes), min(4096, len(often) - low)), np.float32)
+        table[row[here], place[token[here]] - low] = 1
+        shared += table[: len(left)] @ table[len(left) :].T
+    seldom = (count[token] <= COMMON) & (count[token] > 1)
+    order = np.argsort(token[seldom], kind="stable")
+    token, row = token[seldom][order], row[seldom][order]
+    for lag in range(1, COMMON):
+        a, b = row[:-lag], row[lag:]
+        met = (token[:-lag] == token[lag:]) & (a < len(left)) & (b >= len(left))
+        np.add.at(shared, (a[met], b[met] - len(left)), 1)
+    return shared
+
+
+def _block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between documents of two blocks, one for each pair of components."""
+    left, right = group[group["block"] == group["low"]], group[group["block"] == group["high"]]
+    x, y = left["shingles"].tolist(), right["shingles"].tolist()
+    common = common_shingles(x, y).astype(np.int64)
+    total = np.add.outer([len(s) for s in x], [len(s) for s in y])
+    parts, others = left["part"].to_numpy(), right["part"].to_numpy()
+    i, j = np.nonzero((common * 100 >= (total - common) * percent) & (parts[:, None] != others))
+    return pd.DataFrame({"a": np.minimum(parts[i], others[j]), "b": np.maximum(parts[i], others[j])}).drop_duplicates()
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different components whose documents share a bucket, as pairs of components."""
+    nodes = materialize(_neighbourhoods(members), "near-duplicates")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = nodes.join(sets, "node").select("part", "hood", "block", "shingles", other)
+    blocks = dealt.select("part", "hood", "block", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return blocks.groupBy("hood", "low", "high").applyInPandas(lambda group: _block_links(group, percent), "a long, b long")
+
+
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, width: int = 5) -> DataFrame:
     """Group documents whose word shingles overlap by at least ``percent`` of their union.
 
@@ -200,6 +262,9 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         found, turn = links.count(), turn + 1
         if found:
             parts = connected_components(links, parts)
+    rest = materialize(_remaining_links(members, sets, percent), "near-duplicates")
+    if not rest.isEmpty():
+        parts = connected_components(rest, parts)
     placed = nodes.select("node", "low", F.col("node").alias("part")) if parts is None else _placed(nodes.select("node", "low"), parts)
     lowest = placed.groupBy("part").agg(F.min("low").alias("component_id"))
     labelled = prints.join(placed.select("node", "part").join(lowest, "part"), "node", "left")
