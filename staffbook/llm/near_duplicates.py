@@ -236,6 +236,11 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null and ``kept`` true. An empty table gives an empty result. Other columns
     are ignored, whatever their names.
     """
+    return _marked(docs, id_column, text_column, percent, width).drop("_code")
+
+
+def _marked(docs: DataFrame, id_column: str, text_column: str, percent: int, width: int = 5) -> DataFrame:
+    """The rows of ``link_documents``, with the hash of each text as ``_code``."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("code", F.xxhash64("text"))
     prints = materialize(_fingerprints(docs, width, band_rows(percent / 100)), "near-duplicates")
     nodes = materialize(
@@ -270,7 +275,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     labelled = prints.join(placed.select("node", "part").join(lowest, "part"), "node", "left")
     component = F.coalesce("component_id", "id")
     return labelled.select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"), F.col("code").alias("_code")
     )
 
 
@@ -294,8 +299,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "d
     Rows come back whole, with all columns of ``docs``. Documents without words
     or without an id have no group and all stay; of rows that repeat both id and text one stays.
     """
-    marks = link_documents(docs, id_column, text_column, percent)
-    gone = materialize(marks.where("not kept").select(id_column).distinct(), "near-duplicates")
+    marks = _marked(docs, id_column, text_column, percent)
+    gone = materialize(marks.where("not kept").select(id_column, "_code").distinct(), "near-duplicates")
     alone = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
-    kept = docs.join(gone, id_column, "left_anti").select("*", alone.alias("_alone"), F.xxhash64(text_column).alias("_code"))
+    kept = docs.withColumn("_code", F.xxhash64(text_column)).join(gone, [id_column, "_code"], "left_anti").select("*", alone.alias("_alone"))
     return kept.dropDuplicates([id_column, "_alone", "_code"]).select(*docs.columns)
