@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffbook.llm import (
     decontaminate,
+    fill_in_middle,
     mixing,
     near_duplicates,
     personal_data,
     quality,
+    repeated_text,
     secret_scan,
     sharding,
     toxicity,
     vector_search,
     warc,
+    whitening,
 )
 
 
@@ -70,3 +73,18 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Email and IP addresses, card and phone numbers in the documents, with their places."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents had their middle moved to the end, and where they were cut."""
+    return fill_in_middle.rearrangement_report(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings projected on their eight strongest components, each with variance one."""
+    return whitening.whitening_report(_table(spark, folder, "embeddings"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in earlier documents already."""
+    return repeated_text.removal_report(_table(spark, folder, "documents"))
