@@ -29,15 +29,15 @@ spreads it over all heaps.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in one group of documents, and in one transform, in bytes.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 BLOCK_BYTES = 1 << 20
 #: Occurrences beyond which an anchor is replaced by the strings around it.
 OFTEN = 10_000
@@ -66,17 +66,23 @@ def _hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * _ODD[1]
 
 
-def _runs(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor, first place and number of neighbouring strings with the same anchor."""
-    part = length // 2
-    for low in range(0, len(text) - length + 1, _STEP):
-        piece = text[low : low + _STEP + length - 1]
-        anchors = fold(fold(_BYTE[piece], part, _hashed), length - part + 1, np.minimum)
-        whole = ~fold(piece == GAP, length, np.logical_or)
-        first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])])
-        count = np.diff(np.r_[first, len(anchors)])
-        kept = whole[first]
-        yield anchors[first[kept]], first[kept] + low, count[kept]
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)])
+
+
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``count`` numbers, for all starts in turn."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
+class Snippets(NamedTuple):
+    """Places in a text that share an anchor: its code, a hash of their text, where the first string starts, how many do."""
+
+    codes: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
 
 
 def _codes(hashes: np.ndarray, heaps: int) -> np.ndarray:
@@ -85,41 +91,69 @@ def _codes(hashes: np.ndarray, heaps: int) -> np.ndarray:
     return heap << np.uint64(32) | (hashes >> np.uint64(24)) & np.uint64(0xFFFFFFFF)
 
 
+def cut(text: np.ndarray, length: int, heaps: int) -> Snippets:
+    """All strings of ``length`` bytes, in runs of neighbours with the same anchor."""
+    part, width = length // 2, _STEP + length - 1
+    rising, falling = _powers(int(_ODD[0]), width), _powers(pow(int(_ODD[0]), -1, 2**64), width)
+    found = []
+    for low in range(0, len(text) - length + 1, _STEP):
+        piece = text[low : low + width]
+        values = _BYTE[piece]
+        anchors = fold(fold(values, part, _hashed), length - part + 1, np.minimum)
+        whole = ~fold(piece == GAP, length, np.logical_or)
+        first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])])
+        count = np.diff(np.r_[first, len(anchors)])
+        first, count = first[whole[first]], count[whole[first]]
+        sums = np.r_[np.uint64(0), np.cumsum(values * rising[: len(piece)])]
+        hashes = (sums[first + count + length - 1] - sums[first]) * falling[first]
+        found.append(Snippets(_codes(anchors[first], heaps), hashes, first + low, count))
+    none = Snippets(*(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64)))
+    return Snippets(*map(np.concatenate, zip(none, *found)))
+
+
+def one_by_one(text: np.ndarray, runs: Snippets, length: int, heaps: int) -> Snippets:
+    """The strings of ``runs``, each as an anchor of its own."""
+    places = _each(runs.places, runs.counts)
+    rising = _powers(int(_ODD[0]), length)
+    hashes = [(_BYTE[text[some[:, None] + np.arange(length)]] * rising).sum(axis=1, dtype=np.uint64) for some in np.array_split(places, len(places) // 10_000 + 1)]
+    own = np.concatenate(hashes)
+    return Snippets(_codes(_hashed(own, own >> np.uint64(32)), heaps), own, places, np.ones(len(places), np.int64))
+
+
 class _Group:
-    """Documents of one group: their ids, their texts in one buffer, and the anchors in it."""
+    """Documents of one group, in a fixed order: their ids, and their texts in one buffer."""
 
     def __init__(self, rows: pd.DataFrame, length: int, heaps: int):
+        order = sorted(range(len(rows)), key=list(zip(rows["id"], rows["text"])).__getitem__)
+        self.rows = rows.iloc[order]
         self.length, self.heaps = length, heaps
-        self.ids = rows["id"].to_numpy(np.int64)
-        self.joined = bytes([GAP]).join(rows["text"])
-        self.starts = np.cumsum([0, *(len(t) + 1 for t in rows["text"])])[:-1]
-        runs = [(_codes(hashes, heaps), places, counts) for hashes, places, counts in _runs(np.frombuffer(self.joined, np.uint8), length)]
-        none = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-        self.codes, self.places, self.counts = map(np.concatenate, zip(none, *runs))
-
-    def snippets(self, states: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
-        """Code, id, place and text of all that surrounds an anchor found elsewhere; ``states``: one for each distinct anchor."""
-        if not states.any():
-            return
-        state = states[np.searchsorted(np.unique(self.codes), self.codes)]
-        at = np.flatnonzero(state)
-        ids = self.ids[np.searchsorted(self.starts, self.places[at], "right") - 1]
-        for code, id_, place, count, much in zip(*(c.tolist() for c in (self.codes[at], ids, self.places[at], self.counts[at], state[at] > 1))):
-            if not much:
-                yield code, id_, place, self.joined[place : place + count + self.length - 1]
-                continue
-            for start in range(place, place + count):
-                string = self.joined[start : start + self.length]
-                yield int(_codes(np.array([xxhash.xxh3_64_intdigest(string)], np.uint64), self.heaps)[0]), id_, start, string
-
-    def distinct(self, states: np.ndarray) -> dict[tuple[int, bytes], int]:
-        """Each snippet with the smallest id that holds it, in a fixed order."""
-        lowest: dict[tuple[int, bytes], int] = {}
-        for code, id_, _, snippet in self.snippets(states):
-            key = (code, snippet)
-            if id_ < lowest.get(key, _LAST_ID + 1):
-                lowest[key] = id_
-        return dict(sorted(lowest.items()))
+        self.starts = np.cumsum([0, *(len(t) + 1 for t in self.rows["text"])])[:-1]
+        self.text = np.frombuffer(bytes([GAP]).join(self.rows["text"]), np.uint8)
+        self.runs = cut(self.text, length, heaps)
+
+    def compare(self, states: np.ndarray) -> None:
+        """Keep what surrounds anchors found elsewhere; ``states``: 0 alone, 1 shared, 2 often, for each distinct anchor.
+
+        ``which`` numbers the distinct snippets by code and hash; ``shown`` is one
+        place for each of them, in the document with the smallest id.
+        """
+        state = states[np.unique(self.runs.codes, return_inverse=True)[1]] if len(states) else np.empty(0)
+        shared, often = (Snippets(*(column[state == s] for column in self.runs)) for s in (1, 2))
+        self.runs = Snippets(*map(np.concatenate, zip(shared, one_by_one(self.text, often, self.length, self.heaps))))
+        self.ids = self.rows["id"].to_numpy()[np.searchsorted(self.starts, self.runs.places, "right") - 1]
+        self.shown, self.which = distinct(self.ids, self.runs.hashes, self.runs.codes)
+
+
+def distinct(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct combination of keys, in order of the last, the row with the smallest id; and each row's combination."""
+    order = np.lexsort((ids, *keys))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
 
 
 def _by_heap(codes: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -142,73 +176,63 @@ def backward_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         order = np.argsort(key)
         if size >= length:
             break
+        ranked = key[order]
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.r_[1, key[order][1:] != key[order][:-1]]).astype(np.uint64)
+        rank[order] = np.cumsum(np.r_[True, ranked[1:] != ranked[:-1]])
         key = rank << np.uint64(32)
         key[:-size] |= rank[size:]
         size *= 2
 
     before = text[order - 1]
-    extended = np.argsort(before, kind="stable")
+    extended = np.argsort(before, kind="stable").astype(np.int32)
     first = before[extended]
     split = np.r_[True, first[1:] != first[:-1]]
-    open_ = np.flatnonzero(~split)
+    joined = np.flatnonzero(~split).astype(np.int32)
+    above, below = extended[joined - 1], extended[joined]
     for _ in range(1, length):
-        group = np.cumsum(split)
-        apart = group[extended[open_ - 1]] != group[extended[open_]]
-        split[open_[apart]] = True
-        open_ = open_[~apart]
-        if not len(open_):
+        group = np.cumsum(split, dtype=np.int32)
+        apart = group[above] != group[below]
+        split[joined[apart]] = True
+        joined, above, below = joined[~apart], above[~apart], below[~apart]
+        if not len(joined):
             break
     return order, np.cumsum(split) - 1
 
 
-def earliest_holders(snippets: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
-    """The smallest id that holds each string of ``length`` bytes, for all strings of all snippets in turn."""
-    text = np.frombuffer(bytes([GAP]).join([*snippets, b""]), np.uint8)
-    sizes = np.array([len(s) for s in snippets])
+def earliest_holders(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """The smallest id that holds each string of ``length`` bytes, for all strings of all snippets in turn.
+
+    ``text`` holds the snippets with a gap after each, ``sizes`` their sizes with the gap.
+    """
     order, group = backward_groups(text, length)
-    owner = np.repeat(ids, sizes + 1)
+    owner = np.repeat(ids, sizes)
     lowest = np.minimum.reduceat(owner[order], np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
     holder = np.empty(len(text), np.int64)
     holder[order] = lowest[group]
-    place = np.arange(len(text)) - np.repeat(np.cumsum(np.r_[0, sizes[:-1] + 1]), sizes + 1)
-    return holder[place <= np.repeat(sizes, sizes + 1) - length]
-
-
-def _blocks(items: list[tuple[int, bytes]]) -> Iterator[list[tuple[int, bytes]]]:
-    """Sorted snippets in blocks of bounded size; those of one anchor stay together."""
-    block, size = [], 0
-    for item in items:
-        if size > BLOCK_BYTES and item[0] != block[-1][0]:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item[1])
-    if block:
-        yield block
+    return holder[_each(np.cumsum(sizes) - sizes, sizes - length)]
 
 
 def _search(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """For each group's snippets in one heap: which strings does a document before the snippet's own hold?"""
-    parts = []
-    lowest: dict[tuple[int, bytes], int] = {}
-    for keys, sizes, ids, data in zip(rows["codes"], rows["sizes"], rows["ids"], rows["data"]):
-        stops = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)
-        snippets = [data[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
-        items = list(zip(np.frombuffer(keys, np.uint32).tolist(), snippets))
-        own = np.frombuffer(ids, np.int64)
-        parts.append((items, own))
-        for item, id_ in zip(items, own.tolist()):
-            if id_ < lowest.get(item, _LAST_ID + 1):
-                lowest[item] = id_
-    holders: dict[tuple[int, bytes], np.ndarray] = {}
-    for block in _blocks(sorted(lowest)):
-        snippets = [snippet for _, snippet in block]
-        found = earliest_holders(snippets, np.array([lowest[item] for item in block]), length)
-        stops = np.cumsum([len(s) - length + 1 for s in snippets])
-        holders.update(zip(block, np.split(found, stops[:-1])))
-    told = [b"".join((holders[item] < id_).tobytes() for item, id_ in zip(items, own)) for items, own in parts]
+    parts = [[np.frombuffer(value, kind) for value in rows[name]] for name, kind in (("keys", np.uint32), ("hashes", np.uint64), ("ids", np.int64), ("counts", np.uint32))]
+    keys, hashes, ids, counts = map(np.concatenate, parts)
+    text, sizes = np.frombuffer(b"".join(rows["text"]), np.uint8), counts.astype(np.int64) + length
+    starts = np.cumsum(sizes) - sizes
+    shown, which = distinct(ids, hashes, keys)
+    # Blocks end where a new anchor begins.
+    block = np.cumsum(sizes[shown]) // BLOCK_BYTES
+    same = np.r_[False, keys[shown][1:] == keys[shown][:-1]]
+    edges = np.flatnonzero(np.r_[True, (block[1:] != block[:-1])])
+    edges = np.unique([e + np.argmin(np.r_[same[e:], False]) for e in edges])
+    holders = []
+    for some in np.split(shown, edges[1:]):
+        holders.append(earliest_holders(text[_each(starts[some], sizes[some])], sizes[some], ids[some], length))
+    holder, counts = np.concatenate(holders), counts.astype(np.int64)
+    begins = (np.cumsum(counts[shown]) - counts[shown])[which]
+    told, low = [], 0
+    for part in parts[0]:
+        own = slice(low, low := low + len(part))
+        told.append((holder[_each(begins[own], counts[own])] < np.repeat(ids[own], counts[own])).tobytes())
     return pd.DataFrame({"group": rows["group"], "heap": rows["heap"], "step": 2, "told": told})
 
 
@@ -242,54 +266,57 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     dealt = texts.select(F.pmod(F.xxhash64("id", F.xxhash64("text")), F.lit(groups)).cast("int").alias("group"), "name", "id", "text")
 
     def list_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, counts = np.unique(_Group(rows, length, heaps).codes, return_counts=True)
+        codes, counts = np.unique(_Group(rows, length, heaps).runs.codes, return_counts=True)
         keys, counts = codes.astype(np.uint32), np.minimum(counts, OFTEN + 1).astype(np.uint32)
         made = [(rows["group"].iloc[0], heap, keys[at].tobytes(), counts[at].tobytes()) for heap, at in _by_heap(codes)]
-        return pd.DataFrame(made, columns=["group", "heap", "codes", "counts"])
+        return pd.DataFrame(made, columns=["group", "heap", "keys", "counts"])
 
     def count_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint32) for k in rows["codes"]]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]), len(distinct))
-        state = ((counts > 1).astype(np.uint8) + (counts > OFTEN))[place].astype(np.uint8)
+        keys = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
+        distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]), len(distinct_keys))
+        state = ((counts > 1).astype(np.uint8) + (counts > OFTEN))[place]
         stops = np.cumsum([len(k) for k in keys])
         return pd.DataFrame({"group": rows["group"], "heap": rows["heap"], "step": 1, "told": [s.tobytes() for s in np.split(state, stops[:-1])]})
 
     def cut_snippets(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         made = []
         if len(rows):
-            lowest = _Group(rows, length, heaps).distinct(_told(replies, 1))
-            codes = np.array([code for code, _ in lowest], np.uint64)
-            snippets, ids = [snippet for _, snippet in lowest], np.array(list(lowest.values()), np.int64)
-            sizes = np.array([len(s) for s in snippets], np.uint32)
+            group = _Group(rows, length, heaps)
+            group.compare(_told(replies, 1))
+            codes, hashes, places, counts = (column[group.shown] for column in group.runs)
+            ids = group.ids[group.shown]
             for heap, at in _by_heap(codes):
-                keys = codes[at].astype(np.uint32)
-                made.append((rows["group"].iloc[0], heap, keys.tobytes(), sizes[at].tobytes(), ids[at].tobytes(), b"".join(snippets[at])))
-        return pd.DataFrame(made, columns=["group", "heap", "codes", "sizes", "ids", "data"])
+                sizes = counts[at] + length
+                text = group.text.take(_each(places[at], sizes), mode="clip")
+                text[np.cumsum(sizes) - 1] = GAP
+                columns = codes[at].astype(np.uint32), hashes[at], ids[at], counts[at].astype(np.uint32), text
+                made.append((rows["group"].iloc[0], heap, *(column.tobytes() for column in columns)))
+        return pd.DataFrame(made, columns=["group", "heap", "keys", "hashes", "ids", "counts", "text"])
 
     def remove(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame(columns=result)
-        group, states, told = _Group(rows, length, heaps), _told(replies, 1), _told(replies, 2).astype(bool)
-        lowest = group.distinct(states)
-        stops = np.cumsum([len(snippet) - length + 1 for _, snippet in lowest]).tolist()
-        begins = dict(zip(lowest, [0, *stops]))
-        repeated = np.zeros(len(group.joined) + length, bool)
-        for code, id_, place, snippet in group.snippets(states):
-            key, count = (code, snippet), len(snippet) - length + 1
-            repeated[place + length - 1 : place + length - 1 + count] = True if id_ > lowest[key] else told[begins[key] : begins[key] + count]
-        covered = fold(repeated, length, np.logical_or)
         made = []
-        for name, text, start in zip(rows["name"], rows["text"], group.starts):
-            gone = covered[start : start + len(text)]
-            edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            made.append((name, len(text), len(text) - len(kept), edges.reshape(-1, 2).tolist(), kept))
+        if len(rows):
+            group, told = _Group(rows, length, heaps), _told(replies, 2).astype(bool)
+            group.compare(_told(replies, 1))
+            places, counts = group.runs.places, group.runs.counts
+            later = group.ids > group.ids[group.shown][group.which]
+            repeated = np.zeros(len(group.text) + length, bool)
+            repeated[_each(places[later], counts[later]) + length - 1] = True
+            shown = counts[group.shown]
+            begins = (np.cumsum(shown) - shown)[group.which]
+            repeated[_each(places[~later], counts[~later]) + length - 1] = told[_each(begins[~later], counts[~later])]
+            covered = fold(repeated, length, np.logical_or)
+            for name, text, start in zip(group.rows["name"], group.rows["text"], group.starts):
+                gone = covered[start : start + len(text)]
+                edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(edges) else text
+                made.append((name, len(text), len(text) - len(kept), edges.reshape(-1, 2).tolist(), kept))
         return pd.DataFrame(made, columns=result)
 
-    anchors = dealt.groupBy("group").applyInPandas(list_anchors, "group int, heap int, codes binary, counts binary")
+    anchors = dealt.groupBy("group").applyInPandas(list_anchors, "group int, heap int, keys binary, counts binary")
     known = anchors.groupBy("heap").applyInPandas(count_anchors, _REPLY)
-    snippets = dealt.groupBy("group").cogroup(known.groupBy("group")).applyInPandas(cut_snippets, "group int, heap int, codes binary, sizes binary, ids binary, data binary")
+    snippets = dealt.groupBy("group").cogroup(known.groupBy("group")).applyInPandas(cut_snippets, "group int, heap int, keys binary, hashes binary, ids binary, counts binary, text binary")
     repeats = snippets.groupBy("heap").applyInPandas(lambda rows: _search(rows, length), _REPLY)
     answers = known.unionByName(repeats).groupBy("group")
     done = dealt.groupBy("group").cogroup(answers).applyInPandas(remove, "name string, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
