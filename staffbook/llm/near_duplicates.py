@@ -5,9 +5,10 @@ is dealt into bins; the smallest hash of each bin is the signature, and an
 empty bin borrows from the first filled bin in an order of its own (optimal
 densification). Runs of bins form bucket keys. Documents that share a bucket
 are not paired with each other but with one centre of the bucket, so a bucket
-of n documents gives n - 1 candidates. Candidates are confirmed on the full
-shingle sets. Later rounds pick other centres, for buckets that still hold
-several components, until a round finds no new link.
+of n documents gives n - 1 candidates. A pair that meets in several buckets is
+confirmed on the full shingle sets. All buckets choose their centre by one order
+of the documents, so that near copies agree on it; a second turn takes another
+order, for buckets that still hold several components.
 
 Documents that then still share a bucket across components are compared each
 with each, in blocks of bounded size, so no link depends on the centres drawn.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +37,12 @@ MISS = 1e-6
 #: Node ids up to this many are broadcast (8 MB); more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
 #: Size of a block of documents compared each with each: shingles, and so many more for each document.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 DOCUMENT_SHINGLES = 1_000
+#: Texts that one task turns into shingles at a time.
+BATCH = 1_000
+#: Passes over the buckets with one centre each, before the rest is compared in full.
+TURNS = 2
 #: Shingles in more documents of a block than this are counted by a dense product.
 COMMON = 16
 
@@ -107,10 +112,16 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for low in range(0, len(batch), BATCH):
+            yield batch.iloc[low : low + BATCH]
+
+
 def _fingerprints(docs: DataFrame, width: int, rows: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in _slices(batches):
             n, nodes, keys = [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, width, hashes)
@@ -127,7 +138,7 @@ def _fingerprints(docs: DataFrame, width: int, rows: int) -> DataFrame:
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in _slices(batches):
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t, width, hashes).view(np.int64) for t in batch["text"]]})
 
     return docs.select("node", "text").mapInPandas(run, "node long, shingles array<long>")
@@ -143,24 +154,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Members paired with a centre of their bucket, where both lie in different components.
+    """Members paired with the centre of their bucket, where both lie in different components and meet more than once.
 
-    In the first turn all buckets order their nodes alike, so that a group of
-    near copies agrees on one centre; later turns draw two centres anew in each bucket.
+    Unlike documents seldom share two buckets, documents at the threshold nearly always do.
     """
-    salts = [F.lit(0).cast("long")] if turn == 0 else [F.xxhash64("key", F.lit(turn), F.lit(i)) for i in range(2)]
-    drawn = []
-    for salt in salts:
-        order = F.col("node").bitwiseXOR(salt)
-        drawn.append(F.struct(F.min(order).bitwiseXOR(salt).alias("node"), F.min_by("n", order).alias("n"), F.min_by("part", order).alias("part")))
-    centres = members.groupBy("key").agg(F.array(*drawn).alias("centres"))
-
-    def apart(centre: Column) -> Column:
-        alike = F.least(centre["n"], "n") * 100 >= F.greatest(centre["n"], "n") * percent
-        return alike & (centre["part"] != F.col("part"))
-
-    pairs = members.join(centres, "key").select("node", F.explode(F.filter("centres", apart)["node"]).alias("centre"))
-    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    salt = F.xxhash64(F.lit(turn))
+    order = F.col("node").bitwiseXOR(salt)
+    centres = members.groupBy("key").agg(F.min(order).bitwiseXOR(salt).alias("centre"), F.min_by("n", order).alias("m"), F.min_by("part", order).alias("other"))
+    alike = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent
+    pairs = members.join(centres, "key").where(alike & (F.col("part") != F.col("other")))
+    ends = F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    return pairs.groupBy(*ends).count().where("count > 1").select("a", "b")
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -254,23 +258,16 @@ def _marked(docs: DataFrame, id_column: str, text_column: str, percent: int, wid
     members = materialize(entries.join(shared, "key").withColumn("part", F.col("node")), "near-duplicates")
     sets = materialize(_sets(_owners_texts(docs, nodes, members), width), "near-duplicates")
 
-    parts, tried, found, turn = None, None, 1, 0
-    while found or turn < 2:
-        if parts is not None:
-            members = materialize(_mixed_buckets(_placed(members, parts)), "near-duplicates")
-        pairs = _candidates(members, turn, percent)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "near-duplicates")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+    parts = None
+    for turn in range(TURNS):
+        pairs = materialize(_candidates(members, turn, percent), "near-duplicates")
         links = materialize(_confirmed(pairs, sets, percent), "near-duplicates")
-        found, turn = links.count(), turn + 1
-        if found:
-            parts = connected_components(links, parts)
+        parts = connected_components(links, parts)
+        members = materialize(_mixed_buckets(_placed(members, parts)), "near-duplicates")
     rest = materialize(_remaining_links(members, sets, percent), "near-duplicates")
     if not rest.isEmpty():
         parts = connected_components(rest, parts)
-    placed = nodes.select("node", "low", F.col("node").alias("part")) if parts is None else _placed(nodes.select("node", "low"), parts)
+    placed = _placed(nodes.select("node", "low"), parts)
     lowest = placed.groupBy("part").agg(F.min("low").alias("component_id"))
     labelled = prints.join(placed.select("node", "part").join(lowest, "part"), "node", "left")
     component = F.coalesce("component_id", "id")
