@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffbook.operators import browse, changes, history, lookups, replacement, reports, responses, sketches
+from staffbook.operators import browse, changes, erasure, history, lookups, replacement, reports, responses, sketches, spelling, timeline
 from staffbook.plans import listing
 from staffbook.plans.stats import lower_median
 from staffbook.schema import EMPLOYEE_COLUMNS
-from staffbook.sources import json_feed, sinks
+from staffbook.sources import inference, json_feed, sinks
 from staffbook.sources.tables import read_changes, read_employees, read_table
 from staffbook.workspace import materialize, new_run_dir
 
@@ -273,6 +273,37 @@ def preview_table_replacement(spark: SparkSession, folder: str) -> DataFrame:
     return replacement.compare_tables(read_employees(spark, folder), loaded)
 
 
+# The table at earlier moments, and its upkeep.
+def workforce_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.workforce_by_month(read_employees(spark, folder), read_changes(spark, folder))
+
+
+def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.audit_lookups(read_employees(spark, folder), read_changes(spark, folder), read_table(spark, folder, "lookup_requests"))
+
+
+def lost_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.lost_updates(read_employees(spark, folder), read_changes(spark, folder))
+
+
+def erase_deleted_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned tables to a new folder; returns what was removed of each id."""
+    tables = read_employees(spark, folder), read_changes(spark, folder), read_table(spark, folder, "employee_json")
+    return erasure.erase_deleted(*tables, new_run_dir(spark, "erase_deleted_employees"))
+
+
+def unify_report_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.unify_groups(read_employees(spark, folder))
+
+
+def infer_employee_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed by the types it holds; rejected lines are written beside the table."""
+    root = new_run_dir(spark, "infer_employee_schema")
+    _, schema, rejected = inference.load_inferred(read_table(spark, folder, "employee_json"), f"{root}/records")
+    rejected.write.parquet(f"{root}/rejected")
+    return schema
+
+
 # Reference answers in DuckDB SQL for the jobs above that run after the change log.
 HEADCOUNT_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.HEADCOUNT_BY_INDUSTRY_SQL)
 AVG_SALARY_BY_INDUSTRY_AFTER_CHANGES_SQL = changes.after_changes_sql(reports.AVG_SALARY_BY_INDUSTRY_SQL)

@@ -58,7 +58,9 @@ def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(valid, rejected)``. A row is rejected, with ``reason``
     'missing_id' or 'bad_value', when id is NULL or a present value cannot be
-    cast to its column's type. Missing columns are NULL; extra ones are dropped.
+    cast to its column's type. Missing columns are NULL in ``valid``, which drops
+    extra ones; ``rejected`` keeps all columns of the input as they are. If the
+    input has a column ``reason`` already, the new one is ``_reason``.
     """
     present = set(df.columns)
     raw = {c: F.col(c) if c in present else F.lit(None) for c in EMPLOYEE_COLUMNS}
@@ -72,7 +74,8 @@ def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(raw["id"].isNull(), F.lit("missing_id")).when(bad, F.lit("bad_value"))
     checked = df.select(*[typed[c].alias(c) for c in EMPLOYEE_COLUMNS], reason.alias("reason"))
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    rejected = df.select(
-        *[raw[c].cast("string").alias(c) for c in EMPLOYEE_COLUMNS], reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    name = "reason"
+    while name in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    rejected = df.select("*", reason.alias(name)).where(F.col(name).isNotNull())
     return valid, rejected

@@ -74,6 +74,13 @@ def typed_record(raw: str = "raw") -> list[Column]:
     ]
 
 
+def readable_id(body: str) -> Column:
+    """The id of a line that is one JSON object with a whole number as id, else NULL; other values may be faulty."""
+    text = strip_blanks(F.col(body))
+    id_ = F.from_json(text, RAW_RECORD_SCHEMA, STRICT_JSON)["id"]
+    return F.when(single_object(text) & id_.rlike(WHOLE_NUMBER), id_.try_cast("long"))
+
+
 def record_problem(raw: str = "raw") -> Column:
     """NULL for a loadable record, else 'missing_id' or 'bad_value'."""
     r = F.col(raw)

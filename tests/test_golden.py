@@ -199,6 +199,16 @@ def test_conform_rejects_a_fractional_id(spark):
     assert sorted((r.first_name, r.reason) for r in rejected.collect()) == [("Ada", "bad_value"), ("Cy", "missing_id")]
 
 
+def test_rejected_rows_keep_all_columns(spark):
+    from staffbook.schema import conform
+
+    # Made-up rows of an older table with columns of its own.
+    rows = spark.createDataFrame([("4", "x", 1.5, "late"), ("5x", "y", 2.5, None)], "id string, Source string, bonus double, reason string")
+    valid, rejected = conform(rows)
+    assert [r.id for r in valid.collect()] == [4]
+    assert [r.asDict() for r in rejected.collect()] == [{"id": "5x", "Source": "y", "bonus": 2.5, "reason": None, "_reason": "bad_value"}]
+
+
 def test_listing_requests_take_numbers_of_any_length(spark):
     from staffbook.plans.listing import serve_list_requests
 

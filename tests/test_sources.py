@@ -7,10 +7,12 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import GOLDEN_EMPLOYEES, employees_frame
 from staffbook.schema import EMPLOYEE_COLUMNS
 from staffbook.sources import jdbc, json_feed, sinks
+from staffbook.sources.tables import scan_table
 
 # Made-up feed lines, including ones that must be refused.
 FEED = [
@@ -160,6 +162,17 @@ def test_jdbc_round_trip_in_id_ranges(spark):
     assert Counter(tuple(r) for r in back.collect()) == Counter(GOLDEN_EMPLOYEES)
 
 
+def test_a_far_off_id_leaves_the_ranges_balanced(spark):
+    url = f"jdbc:derby:memory:b{uuid.uuid4().hex};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    ids = [*range(1, 400), 10**15, -(10**12), *[7] * 40]
+    jdbc.write_jdbc(employees_frame(spark, [(i, *GOLDEN_EMPLOYEES[0][1:]) for i in ids]), url, "EMPLOYEES", driver=driver)
+    back = jdbc.scan_jdbc(spark, url, "EMPLOYEES", num_partitions=8, driver=driver)
+    sizes = back.rdd.glom().map(len).collect()
+    assert len(sizes) == 8 and sum(sizes) == len(ids) and max(sizes) < 2 * len(ids) / 8
+    assert sorted(r.id for r in back.select("id").collect()) == sorted(ids)
+
+
 def test_replace_a_database_table(spark):
     url = f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true"
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -180,3 +193,12 @@ def test_exported_records_keep_nulls(spark, scratch):
     assert len(records) == len(GOLDEN_EMPLOYEES)
     assert all(list(r) == list(EMPLOYEE_COLUMNS) for r in records)
     assert any(r["email"] is None for r in records)
+
+
+def test_scan_a_catalog_table_and_a_path(spark, scratch):
+    name = f"staff_{uuid.uuid4().hex}"
+    employees_frame(spark).withColumn("source", F.lit("old")).write.option("path", f"{scratch}/t").saveAsTable(name)
+    for source in (name, f"{scratch}/t"):
+        table = scan_table(spark, source)
+        assert table.columns == [*EMPLOYEE_COLUMNS, "source"]
+        assert Counter(tuple(r)[:9] for r in table.collect()) == Counter(GOLDEN_EMPLOYEES)
