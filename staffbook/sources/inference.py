@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staffbook.sources.json_feed import STRICT_JSON, single_object, strip_blanks
 from staffbook.sources.sinks import replace_table
+from staffbook.workspace import materialize
 
 COUNTS = ("integers", "decimals", "texts", "booleans", "nested", "nulls")
 #: Columns that one table may have; a feed that uses values as names would have one for each record.
@@ -26,17 +27,17 @@ def split_records(feed: DataFrame, body: str = "body") -> tuple[DataFrame, DataF
     return feed.where(is_record), feed.where(~is_record)
 
 
-def _last_values(body: str, kind: str) -> Column:
-    """The record's members as a map; the last value of a repeated name counts."""
-    entries = F.map_entries(F.from_json(strip_blanks(F.col(body)), f"map<string,{kind}>", _OPTIONS))
-    names = F.transform(entries, lambda e: e["key"])
-    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
-    return F.map_from_entries(last)
+def _members(records: DataFrame, body: str, kind: str) -> DataFrame:
+    """One column ``values``: each record's members as a map; the last value of a repeated name counts."""
+    parsed = records.select(F.map_entries(F.from_json(strip_blanks(F.col(body)), f"map<string,{kind}>", _OPTIONS)).alias("entries"))
+    # A column of its own, as a lambda would work the names out anew for each member.
+    named = parsed.withColumn("names", F.col("entries.key"))
+    last = F.filter("entries", lambda e, i: ~F.array_contains(F.slice("names", i + 2, F.size("names")), e["key"]))
+    return named.select(F.map_from_entries(last).alias("values"))
 
 
-def _kind(value: Column) -> Column:
-    """Which of ``COUNTS`` a value belongs to."""
-    found = F.schema_of_variant(value)
+def _kind(found: Column) -> Column:
+    """Which of ``COUNTS`` a value of this type belongs to."""
     return (
         F.when(found.isNull() | (found == "VOID"), "nulls")
         .when(found == "BIGINT", "integers")
@@ -56,7 +57,8 @@ def infer_schema(records: DataFrame, body: str = "body") -> DataFrame:
     records.
     """
     total = records.count()
-    members = records.select(F.explode(_last_values(body, "variant")).alias("name", "value")).select("name", _kind(F.col("value")).alias("kind"))
+    members = _members(records, body, "variant").select(F.explode("values").alias("name", "value"))
+    members = members.select("name", F.schema_of_variant("value").alias("found")).select("name", _kind(F.col("found")).alias("kind"))
     counts = members.groupBy("name").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in COUNTS), F.count("*").alias("present"))
     values = F.col("present") - F.col("nulls")
     type_ = (
@@ -91,12 +93,12 @@ def load_inferred(feed: DataFrame, target: str, overwrite: bool = False, body: s
     replaced only when asked, and never if it holds the feed.
     """
     records, rejected = split_records(feed, body)
-    schema = infer_schema(records, body)
+    schema = materialize(infer_schema(records, body), "inferred-schema")
     types = dict(schema.select("name", "type").limit(MOST_COLUMNS + 1).collect())
     if len(types) > MOST_COLUMNS:
         raise ValueError(f"the records have more than {MOST_COLUMNS} different names")
     named = column_names(list(types))
-    values = records.select(_last_values(body, "string").alias("values"))
+    values = _members(records, body, "string")
     columns = [F.try_element_at("values", F.lit(name)).cast(types[name]).alias(column) for name, column in named.items()]
     table = replace_table(values.select(*columns or [F.lit(None).cast("string").alias("_")]), target, overwrite)
     return table, schema, rejected
