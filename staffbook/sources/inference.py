@@ -57,7 +57,7 @@ def infer_schema(records: DataFrame, body: str = "body") -> DataFrame:
     records.
     """
     total = records.count()
-    members = _members(records, body, "variant").select(F.explode("values").alias("name", "value"))
+    members = _members(records, body, "variant").select(F.explode_outer("values").alias("name", "value")).where("name is not null")
     members = members.select("name", F.schema_of_variant("value").alias("found")).select("name", _kind(F.col("found")).alias("kind"))
     counts = members.groupBy("name").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in COUNTS), F.count("*").alias("present"))
     values = F.col("present") - F.col("nulls")
