@@ -179,7 +179,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with all its columns."""
-    planned = with_copies(docs)
+    """The mixed corpus: each document as often as the mix takes it, with all its columns as they are, whatever their names."""
+    own = {c: c if c in ("doc_id", "source", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    planned = with_copies(docs.toDF(*own.values()))
     times = F.explode(F.array_repeat(F.lit(0), F.col("mix_copies").cast("int"))).alias("_time")
-    return planned.select(*docs.columns, times).drop("_time")
+    return planned.select(*own.values(), times).drop("_time").toDF(*own)

@@ -10,7 +10,7 @@ a clear mention decide about an unclear one far away. A token becomes a span of
 its own only if it is linked to a clear mention and its label is likelier than
 none.
 
-The weights are fitted on the tokens of at most ``SAMPLE`` documents, where the
+The weights are fitted on all tokens of at most ``SAMPLE`` documents, where the
 formats give the labels. Each text is processed whole, in one pass.
 """
 
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3_000
-#: Tokens of one document that training looks at; labelling takes all.
-TRAINED_TOKENS = 300
 #: Last characters by which two tokens count as similar.
 ENDING = 7
 ROUNDS = 10
@@ -109,8 +107,8 @@ LOOKS = 13
 class Graph:
     """The tokens of one text, their links, and the labels that their format gives (0: none)."""
 
-    def __init__(self, text: str, spans: list[Span], most: int | None = None):
-        self.places = _tokens(text)[:most]
+    def __init__(self, text: str, spans: list[Span]):
+        self.places = _tokens(text)
         self.looks = np.array([_looks(text, a, b) for a, b in self.places], float).reshape(-1, LOOKS)
         self.labels = np.zeros(len(self.places), np.int64)
         clear, i = sorted((a, b, kind) for kind, a, b in spans), 0
@@ -136,7 +134,12 @@ def _soft(x: np.ndarray) -> np.ndarray:
 
 
 def fit(graphs: list[Graph], steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of looks and of linked labels, by pseudo-likelihood: each token given its neighbours' labels."""
+    """Weights of looks and of linked labels, by pseudo-likelihood: each token given its neighbours' labels.
+
+    A token without a format of its own that resembles a clear mention has no
+    known label and is no example. Instead each clear mention is an example
+    twice: as it stands, and with its format hidden, linked to itself.
+    """
     size = len(KINDS) + 1
     prior = np.stack([np.zeros((size, size)), 2 * np.eye(size)])  # similar tokens tend to mean the same
     own, pair = np.zeros((LOOKS, size)), prior.copy()
@@ -146,10 +149,17 @@ def fit(graphs: list[Graph], steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
     shift = np.cumsum([0, *(len(g.places) for g in graphs)])
     looks, labels = np.vstack([g.looks for g in graphs]), np.concatenate([g.labels for g in graphs])
     links = np.vstack([g.links + [[s, s, 0]] for g, s in zip(graphs, shift)])
+    clear = labels > 0
+    known = np.ones(len(labels), bool)
+    for a, b, kind in links:
+        if kind and clear[a] != clear[b]:
+            known[b if clear[a] else a] = False
     near = np.zeros((2, len(labels), size))
     for a, b, kind in links:
-        near[kind, a, labels[b]] += 1
-        near[kind, b, labels[a]] += 1
+        near[kind, a, labels[b]] += known[b]
+        near[kind, b, labels[a]] += known[a]
+    looks, near = np.vstack([looks[known], looks[clear]]), np.concatenate([near[:, known], np.stack([near[0, clear], np.eye(size)[labels[clear]]])], axis=1)
+    labels = np.r_[labels[known], labels[clear]]
     truth = np.eye(size)[labels]
     for _ in range(steps):
         gap = (truth - _soft(looks @ own + near[0] @ pair[0] + near[1] @ pair[1])) / len(labels)
@@ -206,7 +216,7 @@ def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            graphs = [Graph(t, clear_spans(t), TRAINED_TOKENS) for t in _texts(batch["text"])]
+            graphs = [Graph(t, clear_spans(t)) for t in _texts(batch["text"])]
             yield pd.DataFrame({"looks": [g.looks.ravel() for g in graphs], "labels": [g.labels for g in graphs], "links": [g.links.ravel() for g in graphs]})
 
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text").mapInPandas(run, "looks array<double>, labels array<long>, links array<long>").toPandas()

@@ -171,8 +171,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         yield pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     schema = "page_id long, record_type string, refers_to long, url string, payload binary, payload_bytes long, payload_digest string"
-    stretch = F.floor(F.col("offset") / TASK_BYTES)
-    return index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset").mapInPandas(run, schema)
+    # The number of tasks follows from the bytes to read; the index rows alone look too small to share out.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    stretch = F.floor(F.col("offset") * 4 / TASK_BYTES)
+    return index.select("file", "offset", "length").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset").mapInPandas(run, schema)
 
 
 def archive_report(pages: DataFrame) -> DataFrame:
