@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
+import pytest
+
 from helpers import change
 from staffbook.operators import changes, history, reports
 from staffbook.plans import listing
@@ -57,3 +60,28 @@ def test_hot_industry_reports_and_listing(spark):
     assert [s for _, s in hot] == sorted(float(i * 10) for i in range(60) if i % 3 == 0)
     assert sorted(r.position for r in served if r.request_id == 2) == [19, 20]
     assert sorted(r.position for r in served if r.request_id == 3) == list(range(8, 15))
+
+
+def exchanges_below_windows(df):
+    """For each window over blocks of an id: how its rows were dealt out."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(lines) if re.search(r"\bWindow \[.*\], \[id#\d+L, block#\d+L\]", line)]
+    assert windows
+    return [next(line for line in lines[i:] if "Exchange hashpartitioning" in line) for i in windows]
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+BY_BLOCK = r"hashpartitioning\(id#\d+L, block#\d+L"
+
+
+def test_history_deals_requests_out_by_block(spark, large_tables):
+    rows, log = hot_tables(spark)
+    versions = history.employee_versions(spark.createDataFrame(rows, EMPLOYEE_SCHEMA), spark.createDataFrame(log, CHANGE_SCHEMA))
+    assert all(re.search(BY_BLOCK, x) for x in exchanges_below_windows(versions))
