@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffbook.functions.values import is_set
 from staffbook.operators.changes import OK, status
 from staffbook.schema import DELETE, UPDATE, VALUE_COLUMNS
+from staffbook.workspace import materialize
 
 #: Width of the blocks of time and of seq in which running values are computed side by side.
 TIME_BLOCK_MICROS = 3_600_000_000
@@ -100,19 +101,21 @@ def _states_before(points: DataFrame, changes: DataFrame, block: int) -> DataFra
     """The patch that valid requests with a lower seq make up, for each ``(id, before_seq)``.
 
     As in the history of employees, seq is cut into blocks: a block's running
-    values start from the fold of the id's earlier blocks, so that no task holds
-    all requests of an id.
+    values start from the fold of the id's earlier blocks. Requests are dealt out
+    by id and block, never by id alone, so that no task holds all requests of an
+    id. Running values are computed only in blocks that hold a point.
     """
-    asked = changes.join(points.select("id").distinct(), "id", "left_semi")
     values = {c: F.when((F.col("op") == UPDATE) & is_set(c), F.struct("seq", F.col(c).alias("v"))) for c in VALUE_COLUMNS}
-    requests = asked.select("id", F.col("seq").alias("place"), F.lit(1).alias("kind"), (F.col("op") == DELETE).alias("deleted"), *(v.alias(c) for c, v in values.items()))
-    marks = points.select("id", F.col("before_seq").alias("place"), F.lit(0).alias("kind")).distinct()
-    events = requests.unionByName(marks, allowMissingColumns=True).withColumn("block", F.floor(F.col("place") / block))
+    requests = changes.where("id is not null").select("id", F.col("seq").alias("place"), F.lit(1).alias("kind"), (F.col("op") == DELETE).alias("deleted"), *(v.alias(c) for c, v in values.items()))
+    in_block = F.floor(F.col("place") / block)
+    marks = points.select("id", F.col("before_seq").alias("place"), F.lit(0).alias("kind")).distinct().withColumn("block", in_block)
+    events = requests.withColumn("block", in_block).unionByName(marks, allowMissingColumns=True)
     folds = [*VALUE_COLUMNS, "deleted"]
     inside = Window.partitionBy("id", "block").orderBy("place", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.select("id", "block", "place", "kind", *(F.max(c).over(inside).alias(c) for c in folds)).where("kind = 0")
+    near = events.join(marks.select("id", "block").distinct(), ["id", "block"], "left_semi")
+    running = near.select("id", "block", "place", "kind", *(F.max(c).over(inside).alias(c) for c in folds)).where("kind = 0")
     earlier = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = events.groupBy("id", "block").agg(*(F.max(c).alias(c) for c in folds))
+    per_block = events.groupBy("id", "block").agg(*(F.max(c).alias(c) for c in folds)).join(points.select("id").distinct(), "id", "left_semi")
     carried = per_block.select("id", "block", *(F.max(c).over(earlier).alias(f"old_{c}") for c in folds))
     both = running.join(carried, ["id", "block"])
     return both.select("id", F.col("place").alias("before_seq"), *(F.greatest(c, f"old_{c}").alias(c) for c in folds))
@@ -126,7 +129,8 @@ def audit_lookups(employees: DataFrame, changes: DataFrame, lookups: DataFrame,
     by then give no row; rows that share an id give one row each.
     """
     points = first_later_seq(lookups.select("request_id", F.col("employee_id").alias("id"), "requested_at"), changes)
-    known = points.join(employees.select("id").distinct(), "id", "left_semi")
+    # Written once: the states before each lookup read it several times.
+    known = materialize(points.join(employees.select("id").distinct(), "id", "left_semi"), "known_lookups")
     states = _states_before(known, changes, seq_block).where("not coalesce(deleted, false)")
     answered = known.join(states.select("id", "before_seq", *(F.col(c)["v"].alias(f"new_{c}") for c in VALUE_COLUMNS)), ["id", "before_seq"])
     return answered.join(employees, "id").select("request_id", "id", *(F.coalesce(f"new_{c}", c).alias(c) for c in VALUE_COLUMNS))

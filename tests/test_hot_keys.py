@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from helpers import change
-from staffbook.operators import changes, history, reports
+from staffbook.operators import changes, history, reports, timeline
 from staffbook.plans import listing
 from staffbook.schema import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 from test_history import replay_versions
@@ -85,3 +85,10 @@ def test_history_deals_requests_out_by_block(spark, large_tables):
     rows, log = hot_tables(spark)
     versions = history.employee_versions(spark.createDataFrame(rows, EMPLOYEE_SCHEMA), spark.createDataFrame(log, CHANGE_SCHEMA))
     assert all(re.search(BY_BLOCK, x) for x in exchanges_below_windows(versions))
+
+
+def test_lookup_audit_deals_requests_out_by_block(spark, large_tables):
+    rows, log = hot_tables(spark)
+    lookups = spark.createDataFrame([(1, 1, log[40][-1])], "request_id long, employee_id long, requested_at timestamp")
+    seen = timeline.audit_lookups(spark.createDataFrame(rows, EMPLOYEE_SCHEMA), spark.createDataFrame(log, CHANGE_SCHEMA), lookups)
+    assert all(re.search(BY_BLOCK, x) for x in exchanges_below_windows(seen))
