@@ -1,10 +1,11 @@
 """Answering a log of listing requests in one distributed plan.
 
 Each request names a sort column, an optional industry filter and a page.
-Requests that share (sort column, filter) share one listing. Listings whose
-requests need only their first rows are cut by a per-task window group limit;
-the others are numbered together by one range-partitioned sort keyed by the
-listing, so no task ever holds a whole listing.
+Requests that share (sort column, filter) share one listing. The rows of each
+listing are counted first, so every page's positions are known. Listings whose
+pages all lie near their start or end are cut to those rows before any shuffle;
+only the others are numbered, together, by one range-partitioned sort keyed by
+the listing, so no task ever holds a whole listing.
 
 Each distinct page is fetched once, however many requests ask for it. Positions
 are cut into blocks as wide as the page, rounded up to a power of two, so a page
@@ -74,42 +75,58 @@ def _sort_key(columns: tuple[str, ...], sort: Column) -> Column:
     return F.coalesce(*[F.when(sort == F.lit(c), F.col(c)) for c in columns], F.lit(None))
 
 
+def _in_order(sort: Column) -> list[Column]:
+    return [_sort_key(TEXT_COLUMNS, sort), _sort_key(NUMERIC_COLUMNS, sort), *[F.col(c) for c in EMPLOYEE_COLUMNS]]
+
+
+def _near_end(rows: DataFrame, filtered: DataFrame, unfiltered: list, limit: int, last: bool) -> DataFrame:
+    """The first (or ``last``) ``limit`` rows of each listing, with their positions.
+
+    Rows of filtered listings are cut by a window group limit, so each task keeps
+    only its first rows per listing before the shuffle. An unfiltered listing
+    holds every row, so its rows are cut by a top-k, which sorts and copies none
+    of the others.
+    """
+    columns = [*EMPLOYEE_COLUMNS, "listing", "l_sort", "total"]
+    cut = filtered.select(*columns)
+    for r in unfiltered:
+        order = [F.col(c).desc() if last else F.col(c).asc() for c in dict.fromkeys([r["l_sort"], *EMPLOYEE_COLUMNS])]
+        top = rows.orderBy(*order).limit(limit)
+        cut = cut.unionByName(top.select(*EMPLOYEE_COLUMNS, *[F.lit(r[c]).alias(c) for c in columns[-3:]]))
+    order = [c.desc() if last else c.asc() for c in _in_order(F.col("l_sort"))]
+    place = F.row_number().over(Window.partitionBy("listing").orderBy(*order))
+    near = cut.withColumn("place", place).where(F.col("place") <= F.lit(limit))
+    position = F.col("total") + 1 - F.col("place") if last else F.col("place")
+    return near.select("listing", position.cast("long").alias("position"), *EMPLOYEE_COLUMNS)
+
+
 def numbered_listings(rows: DataFrame, listings: DataFrame, shallow_limit: int) -> DataFrame:
     """``listing``, ``position`` and the filled columns, for the requested listings.
 
     ``listings`` holds ``listing``, its (l_sort, l_industry) (a NULL industry
-    means no filter) and ``need``, the last position that any request needs, or
-    NULL when one needs the end. A filtered listing joins rows on the filled
+    means no filter), its number of rows ``total``, and which of its rows are
+    needed: ``whole``, or else ``head`` (the first ``shallow_limit`` rows) and
+    ``tail`` (the last ones). A filtered listing joins rows on the filled
     industry; the unfiltered ones take every row.
 
-    A listing needed beyond ``shallow_limit`` is numbered whole by the parallel
-    sort. Of the others only the first ``shallow_limit`` rows are numbered: a
-    ``row_number`` with a constant limit is planned as a window group limit, so
-    each task keeps only its first rows per listing before the shuffle.
+    Only whole listings are numbered by the parallel sort. Rows in both the head
+    and the tail of a listing come from the head.
     """
-    listings = listings.withColumn("deep", F.coalesce(F.col("need") > F.lit(shallow_limit), F.lit(True)))
-    attrs = ["listing", "l_sort", "deep"]
+    attrs = ["listing", "l_sort", "total", "whole", "head", "tail"]
     filtered = rows.join(
         listings.where(F.col("l_industry").isNotNull()), rows["industry"] == listings["l_industry"], "inner"
     ).select(*EMPLOYEE_COLUMNS, *attrs)
-    # Unfiltered listings differ only in their sort column, one of nine names,
-    # so each row is copied once per such listing without a join.
+    # Unfiltered listings differ only in their sort column, one of nine names.
     unfiltered = listings.where(F.col("l_industry").isNull()).select(*attrs).collect()
-    copies = filtered
-    if unfiltered:
-        structs = F.array(*[F.struct(*[F.lit(r[a]).alias(a) for a in attrs]) for r in unfiltered])
-        copies = copies.unionByName(
-            rows.select(*EMPLOYEE_COLUMNS, F.explode(structs).alias("_l")).select(
-                *EMPLOYEE_COLUMNS, *[f"_l.{a}" for a in attrs]
-            )
-        )
-    sort = F.col("l_sort")
-    order = [_sort_key(TEXT_COLUMNS, sort), _sort_key(NUMERIC_COLUMNS, sort), *[F.col(c) for c in EMPLOYEE_COLUMNS]]
-    deep = number_in_order(copies.where("deep"), order, groups=["listing"])
-    first = F.row_number().over(Window.partitionBy("listing").orderBy(*order))
-    shallow = copies.where("not deep").withColumn("position", first).where(F.col("position") <= F.lit(shallow_limit))
-    columns = ["listing", F.col("position").cast("long").alias("position"), *EMPLOYEE_COLUMNS]
-    return deep.select(*columns).unionByName(materialize(shallow.select(*columns), "listings"))
+    copies = filtered.where("whole").select(*EMPLOYEE_COLUMNS, "listing", "l_sort")
+    if whole := [r for r in unfiltered if r["whole"]]:
+        structs = F.array(*[F.struct(*[F.lit(r[a]).alias(a) for a in ("listing", "l_sort")]) for r in whole])
+        copies = copies.unionByName(rows.select(*EMPLOYEE_COLUMNS, F.explode(structs).alias("_l")).select(*EMPLOYEE_COLUMNS, "_l.*"))
+    deep = number_in_order(copies, _in_order(F.col("l_sort")), groups=["listing"])
+    head = _near_end(rows, filtered.where("head"), [r for r in unfiltered if r["head"]], shallow_limit, last=False)
+    tail = _near_end(rows, filtered.where("tail"), [r for r in unfiltered if r["tail"]], shallow_limit, last=True)
+    near = materialize(head.unionByName(tail.where(F.col("position") > F.lit(shallow_limit))), "listings")
+    return deep.select(*near.columns).unionByName(near)
 
 
 def _level(rows: Column) -> Column:
@@ -143,28 +160,31 @@ def _answer(employees: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
         check_requests(requests)
         .withColumn("page_size", F.when(F.col("status").isNull(), F.col("page_size")))
         .withColumn("number", F.when(~is_last, F.least(F.coalesce(_bounded(F.col("page")), F.lit(1)), first_beyond)))
-        .withColumn("need", F.col("number") * F.col("page_size"))
         .withColumn("listing", F.when(F.col("status").isNull(), listing))
     )
-    # NULL when any request needs the listing's end.
-    need = F.when(F.count("need") == F.count(F.lit(1)), F.max("need")).alias("need")
-    listings = checked.where("listing is not null").groupBy("listing", "l_sort", "l_industry").agg(need)
-    # Spark cuts window groups before the shuffle up to this limit.
-    limit = int(employees.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    numbered = numbered_listings(fill_nulls(employees), materialize(listings, "listings"), limit)
-
-    # Of a shallow listing only the first rows count, and no request asks beyond them.
-    totals = numbered.groupBy("listing").agg(F.count(F.lit(1)).alias("total"))
-    sized = checked.join(totals, "listing", "left").withColumn("total", F.coalesce("total", F.lit(0)))
+    filled = fill_nulls(employees)
+    # One row for each industry, and one with a NULL industry for the whole table.
+    totals = filled.rollup("industry").agg(F.count(F.lit(1)).alias("total"))
+    sized = checked.join(totals, F.col("l_industry").eqNullSafe(F.col("industry")), "left").withColumn("total", F.coalesce("total", F.lit(0)))
     page = F.coalesce("number", F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("page_size"))))
     ranged = sized.select(
-        "request_id", "listing", "status",
+        "request_id", "listing", "l_sort", "l_industry", "total", "status",
         F.coalesce((page - 1) * F.col("page_size") + 1, F.lit(1)).alias("first"),
         F.least(F.coalesce(page * F.col("page_size"), "total"), "total").alias("last"),
     )
     asked = ranged.withColumn("status", F.coalesce("status", F.when(F.col("first") > F.col("last"), EMPTY).otherwise(OK)))
     asked = materialize(asked, "listing_requests")
-    return asked, _fetch(numbered, asked.where(F.col("status") == OK))
+    wanted = asked.where(F.col("status") == OK)
+
+    # Spark cuts window groups before the shuffle up to this limit.
+    limit = int(employees.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    beyond_head = F.col("last") > limit
+    whole = F.max(beyond_head & (F.col("total") - F.col("first") >= limit))
+    listings = wanted.groupBy("listing", "l_sort", "l_industry", "total").agg(
+        whole.alias("whole"), (~whole & F.max(F.col("first") <= limit)).alias("head"), (~whole & F.max(beyond_head)).alias("tail")
+    )
+    numbered = numbered_listings(filled, materialize(listings, "listings"), limit)
+    return asked, _fetch(numbered, wanted)
 
 
 def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:

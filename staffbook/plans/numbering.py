@@ -57,7 +57,8 @@ def number_in_order(
     )
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_np_before", F.coalesce(F.sum("_np_n").over(before), F.lit(0)))
-    numbered = _null_safe_join(tagged, stats.drop("_np_n"), [_PART, *groups])
+    # At most a row for each partition and each group: small, so the numbered rows stay where they are.
+    numbered = _null_safe_join(tagged, F.broadcast(stats.drop("_np_n")), [_PART, *groups])
     return numbered.withColumn(
         name, (F.col("_np_before") + (F.col(_ROW) - F.col("_np_first")) + F.lit(1)).cast("long")
     ).drop(_PART, _ROW, "_np_first", "_np_before")

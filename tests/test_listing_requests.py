@@ -7,6 +7,7 @@ import json
 from helpers import employees_frame
 from staffbook.operators import browse
 from staffbook.plans import listing
+from staffbook.plans.numbering import number_in_order
 
 # Made-up requests: most ask for the same first page, one for a huge page, two are refused.
 REQUESTS = [(i, None, None, "3", None) for i in range(1, 40)] + [
@@ -53,3 +54,40 @@ def test_a_page_lies_in_at_most_two_blocks(spark):
     for size in (1, 2, 3, 4096, 4097, 10**15):
         level = spark.range(1).select(listing._level(listing.F.lit(size)).alias("n")).first().n
         assert 2**level >= size and (level == 0 or 2 ** (level - 1) < size)
+
+
+def numbered_rows(monkeypatch, employees, requests):
+    """The answers, and how many rows the parallel sort numbered for them."""
+    numbered = []
+
+    def counted(rows, *args, **kwargs):
+        numbered.append(rows.count())
+        return number_in_order(rows, *args, **kwargs)
+
+    monkeypatch.setattr(listing, "number_in_order", counted)
+    answers = {}
+    for r in listing.serve_list_requests(employees, requests).collect():
+        answers.setdefault(r.request_id, []).append((r.status, r.position, r.id))
+    return {k: sorted(v) for k, v in answers.items()}, sum(numbered)
+
+
+def test_pages_near_either_end_need_no_numbering(spark, monkeypatch):
+    # Made-up employees: ids fall as salaries rise; "Tech" holds two thirds of them.
+    rows = [(i, "A", None, None, None, None, "Tech" if i % 3 else "Banks", float(3000 - i), None) for i in range(1, 2701)]
+    employees = employees_frame(spark, rows)
+    pages = [
+        (1, "salary", None, "7", "last"), (2, "id", None, "50", "999"), (3, "salary", None, "400", "5"), (4, "id", None, "3", "2"),
+        (5, "id", "Tech", "300", "4"), (6, "id", "Tech", "11", "last"), (7, "id", "Tech", "10", "1"), (8, "salary", "Banks", None, None),
+    ]
+    got, numbered = numbered_rows(monkeypatch, employees, spark.createDataFrame(pages[:2] + pages[3:], SCHEMA))
+    assert numbered == 0
+    wholly, numbered = numbered_rows(monkeypatch, employees, spark.createDataFrame(pages[:4], SCHEMA))
+    assert numbered == 2700  # page 5 of 400 rows lies too far from both ends: one listing is numbered
+    assert all(wholly[i] == got[i] for i in (1, 2, 4))
+    for request, sort_by, industry, size, page in pages:
+        ids = [r[0] for r in rows if industry in (None, r[6])][:: -1 if sort_by == "salary" else 1]
+        width = int(size or len(ids))
+        number = -(-len(ids) // width) if page == "last" else int(page or 1)
+        first = (number - 1) * width
+        want = [("ok", first + k + 1, i) for k, i in enumerate(ids[first:first + width])] or [("empty", None, None)]
+        assert {**got, **wholly}[request] == want
