@@ -243,7 +243,9 @@ def list_employees_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_list_requests_after_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return listing.serve_list_requests(_changed(spark, folder), read_table(spark, folder, "list_requests"))
+    # Written once: the listings read it several times.
+    changed = materialize(_changed(spark, folder), "changed_employees")
+    return listing.serve_list_requests(changed, read_table(spark, folder, "list_requests"))
 
 
 # Loading and storing.

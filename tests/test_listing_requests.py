@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 
-from helpers import employees_frame
+from helpers import changes_frame, employees_frame
+from staffbook import jobs
 from staffbook.operators import browse
 from staffbook.plans import listing
 from staffbook.plans.numbering import number_in_order
@@ -91,3 +92,13 @@ def test_pages_near_either_end_need_no_numbering(spark, monkeypatch):
         first = (number - 1) * width
         want = [("ok", first + k + 1, i) for k, i in enumerate(ids[first:first + width])] or [("empty", None, None)]
         assert {**got, **wholly}[request] == want
+
+
+def test_changed_table_is_written_before_it_is_listed(spark, monkeypatch, scratch):
+    employees_frame(spark).write.parquet(f"{scratch}/employees.parquet")
+    changes_frame(spark).write.parquet(f"{scratch}/changes.parquet")
+    spark.createDataFrame(REQUESTS, SCHEMA).write.parquet(f"{scratch}/list_requests.parquet")
+    monkeypatch.setattr(listing, "serve_list_requests", lambda employees, requests: employees)
+    listed = jobs.serve_list_requests_after_changes(spark, scratch)
+    assert "Join" not in listed._jdf.queryExecution().executedPlan().toString()
+    assert listed.count() == 8
