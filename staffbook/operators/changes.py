@@ -168,11 +168,11 @@ def delete_by_id(employees: DataFrame, employee_id: int) -> DataFrame:
 
 
 # Reference answers in DuckDB SQL over views ``employees`` and ``changes``.
-def _set_sql(c: str) -> str:
+def set_sql(c: str) -> str:
     return f"{c} IS NOT NULL AND {c} <> ''" if EMPLOYEE_TYPES[c].typeName() == "string" else f"{c} IS NOT NULL"
 
 
-_ALL_BLANK_SQL = " AND ".join(f"NOT ({_set_sql(c)})" for c in VALUE_COLUMNS)
+_ALL_BLANK_SQL = " AND ".join(f"NOT ({set_sql(c)})" for c in VALUE_COLUMNS)
 
 VALIDATE_CHANGES_SQL = f"""
 SELECT DISTINCT seq, op, id,
@@ -195,7 +195,7 @@ SELECT * FROM (
 _NET_SQL = (
     "SELECT id, "
     + ", ".join(
-        f"arg_max({c}, seq) FILTER (WHERE op = 'update' AND {_set_sql(c)}) AS {c}" for c in VALUE_COLUMNS
+        f"arg_max({c}, seq) FILTER (WHERE op = 'update' AND {set_sql(c)}) AS {c}" for c in VALUE_COLUMNS
     )
     + ", bool_or(op = 'delete') AS deleted FROM (SELECT DISTINCT * FROM changes) "
     "WHERE id IS NOT NULL {extra} GROUP BY id"

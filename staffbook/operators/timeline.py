@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffbook.functions.values import is_set
-from staffbook.operators.changes import OK, status
+from staffbook.operators.changes import OK, set_sql, status
 from staffbook.schema import DELETE, UPDATE, VALUE_COLUMNS
 from staffbook.workspace import materialize
 
@@ -154,3 +154,21 @@ def lost_updates(employees: DataFrame, changes: DataFrame) -> DataFrame:
     deleted = changes.where(F.col("op") == DELETE).select("id").distinct()
     present = found.join(employees.select("id").distinct(), "id", "left_semi").join(deleted, "id", "left_anti")
     return present.select("id", F.explode("stale").alias("s")).select("id", "s.*")
+
+
+def _lost_updates_sql() -> str:
+    found = " UNION ALL ".join(
+        f"""
+SELECT id, '{c}' AS column_name, max(seq) AS kept_seq, first(seq ORDER BY requested_at DESC, seq DESC) AS newest_seq
+FROM changes WHERE op = 'update' AND id IS NOT NULL AND {set_sql(c)}
+GROUP BY id HAVING first({c} ORDER BY seq DESC) <> first({c} ORDER BY requested_at DESC, seq DESC)"""
+        for c in VALUE_COLUMNS
+    )
+    return f"""
+SELECT * FROM ({found})
+WHERE id IN (SELECT id FROM employees) AND id NOT IN (SELECT id FROM changes WHERE op = 'delete' AND id IS NOT NULL)
+"""
+
+
+# Reference answer in DuckDB SQL over views ``employees`` and ``changes``.
+LOST_UPDATES_SQL = _lost_updates_sql()
