@@ -31,6 +31,8 @@ BAD_PAGE_SIZE = "bad_page_size"
 BAD_PAGE = "bad_page"
 # More rows than any table holds; larger page sizes and numbers count as this.
 _BEYOND = 10**15
+# Records turned into JSON together; a longer page is joined from such pieces.
+_PIECE = 10_000
 
 RESULT_COLUMNS = ("request_id", "status", "position", *EMPLOYEE_COLUMNS)
 
@@ -201,6 +203,27 @@ def serve_list_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     return ok.select(*RESULT_COLUMNS).unionByName(none)
 
 
+def _in_sequence(place: str, text: Column) -> Column:
+    """The texts of a group, in order of ``place``, joined by commas."""
+    parts = F.array_sort(F.collect_list(F.struct(F.col(place), text.alias("text"))))
+    return F.concat_ws(",", F.transform(parts, lambda p: p["text"]))
+
+
+def _page_arrays(pages: DataFrame) -> DataFrame:
+    """One row for each page: its records as one JSON array, ``response``.
+
+    Records are sorted and turned into text in pieces of a page, spread over the
+    tasks. The task that puts a page together holds only the text of its pieces.
+    """
+    page = ["listing", "first", "last"]
+    piece = F.floor((F.col("position") - F.col("first")) / F.lit(_PIECE))
+    opening = F.when(F.col("piece") == 0, "[").otherwise("")
+    closing = F.when(F.max("position") == F.col("last"), "]").otherwise("")
+    records = _in_sequence("position", F.to_json(F.struct(*EMPLOYEE_COLUMNS)))
+    pieces = pages.withColumn("piece", piece).groupBy(*page, "piece").agg(F.concat(opening, records, closing).alias("text"))
+    return pieces.groupBy(*page).agg(_in_sequence("piece", F.col("text")).alias("response"))
+
+
 def serve_list_requests_json(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, response)``: each accepted request's page as one JSON array, in listing order.
 
@@ -209,13 +232,10 @@ def serve_list_requests_json(employees: DataFrame, requests: DataFrame) -> DataF
     size gets its whole listing in one array, as the listing endpoint answers.
     """
     asked, pages = _answer(employees, requests)
-    record = F.struct("position", F.struct(*EMPLOYEE_COLUMNS).alias("record"))
-    records = F.transform(F.array_sort(F.collect_list(record)), lambda r: r["record"])
-    arrays = pages.groupBy("listing", "first", "last").agg(F.to_json(records).alias("response"))
-    accepted = asked.where(F.col("status").isin(OK, EMPTY))
-    return accepted.join(arrays, ["listing", "first", "last"], "left").select(
-        "request_id", F.coalesce("response", F.lit("[]")).alias("response")
-    )
+    # An inner join lets Spark keep the long arrays in place and send the short requests to them.
+    full = asked.where(F.col("status") == OK).join(_page_arrays(pages), ["listing", "first", "last"])
+    empty = asked.where(F.col("status") == EMPTY).select("request_id", F.lit("[]").alias("response"))
+    return full.select("request_id", "response").unionByName(empty)
 
 
 _TYPES = ["long", *["string"] * len(TEXT_COLUMNS), *["double"] * len(NUMERIC_COLUMNS)]

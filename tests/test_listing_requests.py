@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from helpers import changes_frame, employees_frame
 from staffbook import jobs
@@ -51,6 +52,22 @@ def test_many_requests_for_one_page_and_json_answers(spark):
         assert answers[number] == [{k: v for k, v in r.items() if k != "position"} for r in want]
 
 
+def test_no_task_gathers_the_records_of_a_long_page(spark, monkeypatch):
+    monkeypatch.setattr(listing, "_PIECE", 2, raising=False)
+    # Made-up employees: ids fall as salaries rise; 25 records make 13 pieces, the last one short.
+    rows = [(i, 'A "quoted" name', None, None, None, None, "Tech" if i % 5 else None, float(100 - i), None) for i in range(1, 26)]
+    employees = employees_frame(spark, rows)
+    requests = [(1, "salary", None, None, None), (2, "id", "Tech", None, None), (3, "id", None, "4", "2"), (4, "id", None, "5", "9")]
+    answers = listing.serve_list_requests_json(employees, spark.createDataFrame(requests, SCHEMA))
+    got = {r.request_id: json.loads(r.response) for r in answers.collect()}
+    for request in requests:
+        want = [{k: v for k, v in r.items() if k != "position"} for r in expected(employees, request)]
+        assert got[request[0]] == want
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    gathered = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[\w*collect_list\(.*first_name", plan)
+    assert gathered and all("piece#" in keys for keys in gathered)
+
+
 def test_a_page_lies_in_at_most_two_blocks(spark):
     for size in (1, 2, 3, 4096, 4097, 10**15):
         level = spark.range(1).select(listing._level(listing.F.lit(size)).alias("n")).first().n
